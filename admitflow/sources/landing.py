@@ -42,9 +42,8 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     prefix = root.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(root)
+        spark.read.option("recursiveFileLookup", True)
+        .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
