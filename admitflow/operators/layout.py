@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -18,3 +19,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted)
+
+
+def computed_columns(df: DataFrame) -> DataFrame:
+    """Hand `df`'s columns on as generator output.
+
+    Filters above a projection are rewritten in terms of the projection's
+    expressions, so a costly expression (a regex split, a lambda over an
+    array) referenced by a filter and by several output columns is evaluated
+    once per reference. Passing the rows through a one-element `inline`
+    makes later operators refer to the computed values instead.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

@@ -282,32 +282,48 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair (a before b) over the rows where both
-    are present and not NaN; null below two rows or for a constant side."""
-    vals = {c: F.col(c).cast("double") for c in columns}
-    ok = {c: vals[c].isNotNull() & ~F.isnan(vals[c]) for c in columns}
-    aggs, structs = [], []
-    k = 0
-    for i, a in enumerate(columns):
-        for b in columns[i + 1 :]:
-            both = ok[a] & ok[b]
-            xa, xb = F.when(both, vals[a]), F.when(both, vals[b])
-            aggs += [
-                F.count_if(both).alias(f"n{k}"),
-                F.covar_samp(xa, xb).alias(f"c{k}"),
-                F.stddev_samp(xa).alias(f"sa{k}"),
-                F.stddev_samp(xb).alias(f"sb{k}"),
-            ]
-            denom = F.col(f"sa{k}") * F.col(f"sb{k}")
-            pearson = F.when(
-                (F.col(f"n{k}") >= 2) & (denom > 0), F.try_divide(F.col(f"c{k}"), denom)
-            )
-            structs.append(
-                F.struct(
-                    F.lit(a).alias("a"),
-                    F.lit(b).alias("b"),
-                    F.col(f"n{k}").alias("pairs"),
-                    pearson.alias("pearson"),
-                )
+    are present and not NaN; null below two rows or for a constant side.
+
+    Each row is unpivoted into one (pair, x, y) row per pair and aggregated
+    by pair, so a few aggregate functions serve every pair: the partial
+    aggregate leaves one row per pair and task, and the exchange carries
+    only those.
+    """
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+    values = {c: F.col(c).cast("double") for c in columns}
+    long = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(k).alias("pair"),
+                        values[a].alias("x"),
+                        values[b].alias("y"),
+                    )
+                    for k, (a, b) in enumerate(pairs)
+                ]
             )
-            k += 1
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+        )
+    ).filter(
+        F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y")
+    )
+    stats = long.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.covar_samp("x", "y").alias("_c"),
+        (F.stddev_samp("x") * F.stddev_samp("y")).alias("_s"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, a string, b string"
+    )
+    pearson = F.when((F.col("pairs") >= 2) & (F.col("_s") > 0), F.try_divide("_c", "_s"))
+    # One row per pair on both sides.
+    return (
+        names.join(F.broadcast(stats), "pair", "left")
+        .orderBy("pair")
+        .select(
+            "a",
+            "b",
+            F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+            pearson.alias("pearson"),
+        )
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.operators import metrics, training
+from admitflow.operators.layout import spread
 from admitflow.operators.scoring import score_table
 from admitflow.operators.summaries import distinct_values
 from admitflow.plans.layers import gold_rows
@@ -39,7 +40,8 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
 
 def split_rows(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """Labelled, complete gold rows with their 'train' / 'test' side."""
-    return training.with_split(training.training_rows(gold_rows(spark, data_dir), params), params)
+    rows = training.training_rows(spread(gold_rows(spark, data_dir)), params)
+    return training.with_split(rows, params)
 
 
 def fitted_model(
@@ -121,7 +123,7 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability of every gold row with complete features."""
     model = fitted_model(spark, data_dir)
-    gold = gold_rows(spark, data_dir)
+    gold = spread(gold_rows(spark, data_dir))
     complete = gold.filter(training.complete_features(DEFAULT_FOREST.features))
     return training.class1_probability(model, complete).select("dni", LABEL, "probability")
 
@@ -162,7 +164,7 @@ def _store_rejected(rejected: DataFrame, spark: SparkSession, data_dir: str, nam
 def score_applicants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid gold row with the saved model beside its true label."""
     model = saved_model(spark, data_dir)
-    scored, rejected = score_table(model, gold_rows(spark, data_dir), keep=["dni", LABEL])
+    scored, rejected = score_table(model, spread(gold_rows(spark, data_dir)), keep=["dni", LABEL])
     _store_rejected(rejected, spark, data_dir, "applicants")
     return scored
 
@@ -171,7 +173,7 @@ def predict_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-score all requests with the saved model; rejected rows go aside."""
     model = saved_model(spark, data_dir)
     scored, rejected = score_table(
-        model, score_requests(spark, data_dir), keep=["request_id", "received_at"]
+        model, spread(score_requests(spark, data_dir)), keep=["request_id", "received_at"]
     )
     _store_rejected(rejected, spark, data_dir, "requests")
     return scored

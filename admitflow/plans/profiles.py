@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admitflow.functions.features import silver_features
 from admitflow.operators import profiling, quality, summaries
+from admitflow.operators.layout import spread
 from admitflow.plans.layers import applicants, gold_rows
 from admitflow.presets import BRONZE_COLUMNS, FEATURES, LABEL, PROGRAMME
 
@@ -228,7 +229,7 @@ def describe_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile_job(spark: SparkSession, data_dir: str, title: str = "bronze") -> DataFrame:
-    return profiling.table_profile(applicants(spark, data_dir), title)
+    return profiling.table_profile(spread(applicants(spark, data_dir)), title)
 
 
 def feature_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def unencoded_values_report_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def feature_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.correlations(gold_rows(spark, data_dir), [*FEATURES, LABEL])
+    return profiling.correlations(spread(gold_rows(spark, data_dir)), [*FEATURES, LABEL])
 
 
 def encoding_check_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitflow.operators.layout import computed_columns
 from admitflow.presets import BRONZE_COLUMNS
 
 # Commas followed by an even number of quotes up to the end of the line are
@@ -135,19 +136,23 @@ def parse_landing_lines(
         )
     )
 
+    split = computed_columns(split)
+
     typed, fits = [], []
     for i, (name, kind) in enumerate(columns):
         value, ok = _typed(F.get(F.col("_raw"), i), kind)
         typed.append(value.alias(name))
         fits.append(ok)
     names = F.array(*[F.lit(name) for name, _ in columns])
-    checked = split.select(
-        *keep,
-        "line",
-        "_balanced",
-        F.size("_raw").alias("_fields"),
-        F.array_position(F.array(*fits), False).alias("_bad"),
-        *typed,
+    checked = computed_columns(
+        split.select(
+            *keep,
+            "line",
+            "_balanced",
+            F.size("_raw").alias("_fields"),
+            F.array_position(F.array(*fits), False).alias("_bad"),
+            *typed,
+        )
     )
 
     is_header = F.col("line_no") == 1
