@@ -172,3 +172,60 @@ def _exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def _landing_lines_sql() -> str:
+    ints = {"bigint": "BIGINT", "int": "INTEGER"}
+    checks, typed = [], []
+    for i, (name, kind) in enumerate(BRONZE_COLUMNS):
+        v = f"raw[{i + 1}]"
+        if kind in ints:
+            ok = f"({v} IS NULL OR (regexp_full_match({v}, '-?[0-9]+') AND TRY_CAST({v} AS {ints[kind]}) IS NOT NULL))"
+            typed.append(f"TRY_CAST({v} AS {ints[kind]}) AS {name}")
+        elif kind == "double":
+            ok = f"({v} IS NULL OR regexp_full_match({v}, '-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))"
+            typed.append(f"TRY_CAST({v} AS DOUBLE) AS {name}")
+        elif kind == "boolean":
+            ok = f"({v} IS NULL OR lower({v}) IN ('true', 'false'))"
+            typed.append(f"CASE WHEN {v} IS NULL THEN NULL ELSE lower({v}) = 'true' END AS {name}")
+        else:
+            ok = "true"
+            typed.append(f"{v} AS {name}")
+        checks.append((name, ok))
+    bad = "CASE " + " ".join(f"WHEN NOT {ok} THEN '{name}'" for name, ok in checks) + " END"
+    return f"""
+WITH l AS (SELECT file_name, line_no, landed_at, regexp_replace(line, '\\r$', '') AS line FROM applicant_lines),
+q AS (SELECT *, (length(line) - length(replace(line, '"', ''))) % 2 = 0 AS balanced FROM l),
+f AS (SELECT *, CASE WHEN balanced THEN list_transform(
+        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+        lambda x: CASE WHEN x = '' THEN NULL
+                       WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"' THEN replace(x[2:-2], '""', '"')
+                       ELSE x END) END AS raw FROM q),
+t AS (SELECT *, {bad} AS bad FROM f),
+parsed AS (
+  SELECT file_name, line_no, landed_at, line,
+    CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'blank'
+         WHEN NOT balanced OR len(raw) <> {len(BRONZE_COLUMNS)} OR bad IS NOT NULL THEN 'malformed'
+         ELSE 'good' END AS kind,
+    CASE WHEN line_no = 1 OR line = '' THEN NULL WHEN NOT balanced THEN 'quote'
+         WHEN len(raw) <> {len(BRONZE_COLUMNS)} THEN 'field_count' WHEN bad IS NOT NULL THEN 'type' END AS reason,
+    {", ".join(typed)}
+  FROM t)
+"""
+
+
+# Reference SQL: every landing line classified and typed (a CTE named parsed).
+LANDING_LINES_SQL = _landing_lines_sql()
+
+# Reference SQL: per-file counts of header, blank, good and malformed lines.
+FILE_MANIFEST_SQL = (
+    LANDING_LINES_SQL
+    + """
+SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE kind = 'blank') AS BIGINT) AS blank_lines,
+  CAST(count(*) FILTER (WHERE kind = 'good') AS BIGINT) AS good_lines,
+  CAST(count(*) FILTER (WHERE kind = 'malformed') AS BIGINT) AS malformed_lines,
+  file_name LIKE '%\\_reenvio.csv' ESCAPE '\\' AS resent
+FROM parsed GROUP BY file_name
+"""
+)
