@@ -183,6 +183,26 @@ FROM applicants ORDER BY {_ORDER} LIMIT 20
 """
 
 
+# Reference SQL: raw values that match a listed value only after trimming,
+# collapsing spaces, lower-casing and stripping accents.
+NEAR_MISS_VALUES_SQL = """
+WITH listed AS (SELECT * FROM (VALUES ('rama_bachillerato', 'Ciencias'),
+   ('rama_bachillerato', 'Ciencias Sociales'), ('rama_bachillerato', 'Ingeniería'),
+   ('provincia', 'Murcia'), ('modalidad', 'Online')) v(col, val)),
+raw AS (
+  SELECT 'rama_bachillerato' AS col, rama_bachillerato AS raw_value FROM applicants
+  UNION ALL SELECT 'provincia', provincia FROM applicants
+  UNION ALL SELECT 'modalidad', modalidad FROM applicants),
+norm AS (SELECT col, raw_value, count(*) AS n,
+   strip_accents(lower(regexp_replace(trim(raw_value, ' '), ' +', ' ', 'g'))) AS key
+   FROM raw WHERE raw_value IS NOT NULL GROUP BY col, raw_value)
+SELECT n.col AS column, n.raw_value, l.val AS matches, CAST(n.n AS BIGINT) AS rows
+FROM norm n JOIN listed l ON n.col = l.col
+  AND n.key = strip_accents(lower(regexp_replace(trim(l.val, ' '), ' +', ' ', 'g')))
+WHERE n.raw_value NOT IN (SELECT val FROM listed WHERE col = n.col)
+"""
+
+
 def _correlation_sql() -> str:
     names = list(FEATURES) + [LABEL]
     expr = {
