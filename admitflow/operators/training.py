@@ -93,22 +93,53 @@ def forest_pipeline(params: ForestParams = DEFAULT_FOREST) -> Pipeline:
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(
-    train: DataFrame,
-    params: ForestParams = DEFAULT_FOREST,
-    partitions: int | None = None,
-) -> PipelineModel:
-    """Fit the forest on `train`, persisting the laid-out rows during the fit."""
+SOURCE_POSITION = ("_source_file", "_source_row")
+
+
+def with_source_position(df: DataFrame) -> DataFrame:
+    """Add each row's file and row index, read from the Parquet scan.
+
+    A row's position is fixed for a given input however Spark splits the
+    files, so it can tell identical copies apart without breaking
+    repeatability.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias(SOURCE_POSITION[0]),
+        F.col("_metadata.row_index").alias(SOURCE_POSITION[1]),
+    )
+
+
+def training_layout(
+    train: DataFrame, params: ForestParams = DEFAULT_FOREST, partitions: int | None = None
+) -> DataFrame:
+    """Training rows as doubles, hash-partitioned and sorted for a repeatable fit.
+
+    The hash covers the row's values and, when present, its source position
+    (`with_source_position`): the layout, and with it MLlib's per-partition
+    sampling, is the same on every run, while many identical copies of one
+    row still spread over all partitions.
+    """
     spark = train.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [*params.features, params.label]
-    rows = numeric_features(train.select(*cols), params).withColumn(
+    position = [c for c in SOURCE_POSITION if c in train.columns]
+    rows = numeric_features(train.select(*cols, *position), params).withColumn(
         "_label", F.col(params.label).cast("double")
     )
-    laid_out = rows.repartition(n, F.xxhash64(*[F.col(c) for c in cols])).sortWithinPartitions(
-        *cols
+    layout = [*cols, *position]
+    return rows.repartition(n, F.xxhash64(*[F.col(c) for c in layout])).sortWithinPartitions(
+        *layout
     )
-    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_forest(
+    train: DataFrame,
+    params: ForestParams = DEFAULT_FOREST,
+    partitions: int | None = None,
+) -> PipelineModel:
+    """Fit the forest on `train`, persisting the laid-out rows during the fit."""
+    laid_out = training_layout(train, params, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_pipeline(params).fit(laid_out)
     finally:

@@ -19,9 +19,10 @@ from admitflow.operators import metrics, training
 from admitflow.operators.layout import spread
 from admitflow.operators.scoring import score_table
 from admitflow.operators.summaries import distinct_values
-from admitflow.plans.layers import gold_rows
+from admitflow.functions.features import silver_features
+from admitflow.plans.layers import applicants, gold_rows
 from admitflow.plans.requests import score_requests
-from admitflow.presets import DEFAULT_FOREST, LABEL, PROGRAMME, ForestParams
+from admitflow.presets import DEFAULT_FOREST, DEFAULT_SPEC, LABEL, PROGRAMME, ForestParams
 from admitflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,18 @@ def model_folder(spark: SparkSession, data_dir: str) -> str:
 
 
 def split_rows(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """Labelled, complete gold rows with their 'train' / 'test' side."""
-    rows = training.training_rows(spread(gold_rows(spark, data_dir)), params)
-    return training.with_split(rows, params)
+    """Labelled, complete gold rows with their 'train' / 'test' side.
+
+    The side depends on the gold values only; each row also carries its
+    source position, which the fit uses to spread identical copies.
+    """
+    raw = training.with_source_position(applicants(spark, data_dir))
+    gold = silver_features(raw).select(
+        *DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features, *training.SOURCE_POSITION
+    )
+    rows = training.training_rows(spread(gold), params)
+    side = training.split_side([*DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features], params)
+    return rows.withColumn("split", side)
 
 
 def fitted_model(

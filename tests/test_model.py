@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from admitflow.functions.features import silver_features
 from admitflow.operators import metrics, training
 from admitflow.plans import modeling
 from admitflow.plans.layers import gold_rows
@@ -47,7 +48,8 @@ def test_split_is_stable_and_sized(spark, sf001):
     assert a == b
     share = split.agg(F.avg((F.col("split") == "test").cast("double"))).first()[0]
     assert 0.19 <= share <= 0.21
-    sides = split.groupBy(*[c for c in cols if c != "split"]).agg(F.countDistinct("split").alias("n"))
+    values = [c for c in cols if c != "split" and not c.startswith("_source")]
+    sides = split.groupBy(*values).agg(F.countDistinct("split").alias("n"))
     assert sides.filter(F.col("n") > 1).count() == 0
 
 
@@ -87,3 +89,21 @@ def test_single_class_scores_zero(spark):
     )
     fitted = training.fit_forest(df)
     assert {r["probability"] for r in training.class1_probability(fitted, df).collect()} == {0.0}
+
+
+def test_layout_spreads_identical_copies(spark, sf001):
+    rows = training.with_source_position(spark.read.parquet(sf001 + "/applicants.parquet"))
+    gold = silver_features(rows).filter(F.col("edad").isNotNull())
+    # A third of the rows are one repeated row (made up for the test), with distinct positions.
+    one = gold.limit(1).collect()[0].asDict()
+    n = 3000
+    made_up = spark.createDataFrame(
+        [dict(one, _source_row=i) for i in range(n)], schema=gold.schema
+    ).unionByName(gold.limit(2 * n))
+    sizes = (
+        training.training_layout(made_up.fillna(0), partitions=8)
+        .groupBy(F.spark_partition_id().alias("p"))
+        .count()
+        .collect()
+    )
+    assert max(r["count"] for r in sizes) < 2 * (3 * n) / 8
