@@ -145,3 +145,52 @@ def feature_drift(
             "request_missing",
         )
     )
+
+
+def rejections_by_hour(df: DataFrame, received: str = "received_at") -> DataFrame:
+    """Rejected requests per hour of receipt and failing field.
+
+    Each rejected row contributes once per failing field; grouping is a
+    partial aggregate over (hour, field), so a burst of bad requests in one
+    hour is pre-counted inside each task.
+    """
+    checked = validate(df).filter(~F.col("valid"))
+    return checked.select(
+        F.window(F.col(received), "1 hour").start.alias("window_start"),
+        F.explode("violations").alias("field"),
+    ).groupBy("window_start", "field").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+def daily_drift(
+    reference: DataFrame,
+    current: DataFrame,
+    features: Sequence[str],
+    received: str = "received_at",
+) -> DataFrame:
+    """Per day of receipt and feature: the requests' mean of finite values,
+    the reference table's mean, and the shift between them."""
+    long = current.select(
+        F.to_date(F.col(received)).alias("day"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value"))
+                    for n in features
+                ]
+            )
+        ),
+    )
+    per_day = long.groupBy("day", "feature").agg(
+        F.avg(F.when(is_finite(F.col("value")), F.col("value"))).alias("request_mean"),
+        F.count(F.lit(1)).alias("requests"),
+    )
+    gold = feature_means(reference, features, "gold").select("feature", "gold_mean")
+    # One row per feature on the reference side.
+    return per_day.join(F.broadcast(gold), "feature").select(
+        "day",
+        "feature",
+        "requests",
+        "request_mean",
+        "gold_mean",
+        (F.col("request_mean") - F.col("gold_mean")).alias("mean_shift"),
+    )

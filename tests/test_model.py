@@ -107,3 +107,19 @@ def test_layout_spreads_identical_copies(spark, sf001):
         .collect()
     )
     assert max(r["count"] for r in sizes) < 2 * (3 * n) / 8
+
+
+def test_calibration_law(spark, sf001):
+    bins = modeling.calibration_bins_job(spark, sf001).collect()
+    test_rows = modeling.split_rows(spark, sf001).filter(F.col("split") == "test").count()
+    assert sum(b["rows"] for b in bins) == test_rows
+    gap = sum(b["rows"] * abs(b["mean_p"] - b["success_rate"]) for b in bins) / test_rows
+    assert gap < 0.1
+    assert all(0 <= b["bin"] <= 9 for b in bins)
+
+
+def test_training_summary(spark, sf001):
+    row = modeling.train_admission_model_job(spark, sf001).first()
+    assert (row["trees"], row["max_depth"]) == (100, 5)
+    assert 0.19 <= row["test_rows"] / (row["train_rows"] + row["test_rows"]) <= 0.21
+    assert row["auc"] >= 0.85
