@@ -27,6 +27,7 @@ from admitflow.presets import (
 )
 from admitflow.sources import landing
 from admitflow.sources.tables import read_table, save_layer, scan_layer
+from admitflow.workspace import shared_root
 
 log = logging.getLogger(__name__)
 
@@ -131,6 +132,7 @@ def gold_upsert(spark: SparkSession, root: str, location: str) -> DataFrame:
     partial-aggregating `max_by`, so a hot id never gathers in one task.
     Re-merging a file changes nothing; the merged-file list is the checkpoint.
     """
+    shared_root(spark)
     parsed = parsed_landing(spark, root)
     good = landing.good_rows(parsed, origin=("landed_at", "file_name", "line_no"))
     have_state = spark.catalog.tableExists(MERGE_STATE_TABLE) or _exists(

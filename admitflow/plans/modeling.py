@@ -93,8 +93,12 @@ def train_admission_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
         posixpath.join(folder, "importances")
     )
     test = split.filter(F.col("split") == "test")
-    scored = training.class1_probability(model, test, out="p", params=params)
-    auc = metrics.overall_auc(scored, "p", LABEL).first()["auc"]
+    # The AUC reads the scored rows twice (range cut points, running totals).
+    scored = training.class1_probability(model, test, out="p", params=params).persist()
+    try:
+        auc = metrics.overall_auc(scored, "p", LABEL).first()["auc"]
+    finally:
+        scored.unpersist()
     log.warning("held-out AUC: %s", "n/a" if auc is None else f"{auc:.3f}")
     print(f"AUC: {'n/a' if auc is None else format(auc, '.3f')}")
     _SAVED[_key(spark, data_dir)] = model_path
