@@ -55,9 +55,18 @@ def landing_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def typed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed data lines under the fixed bronze schema, with their origin."""
-    return landing.good_rows(parsed_landing(spark, root))
+def typed_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Well-formed data lines under the fixed bronze schema, with their origin.
+
+    With a `location`, malformed lines are stored with their text and reason
+    in the quarantine table and their count is logged.
+    """
+    parsed = parsed_landing(spark, root)
+    if location:
+        save_layer(spark, landing.malformed_rows(parsed), QUARANTINE_TABLE, location)
+        stored = scan_layer(spark, QUARANTINE_TABLE, location)
+        log.warning("malformed landing lines set aside: %d", stored.count())
+    return landing.good_rows(parsed)
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
