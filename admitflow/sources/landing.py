@@ -12,6 +12,10 @@ lines, and every line is classified and typed with built-in expressions:
 
 Typing is strict: integers are an optional minus and digits, decimals use a
 dot, booleans are true or false in any case.
+
+Reading whole files keeps line numbers exact but makes each file one value in
+one task, so this suits delivery-sized files (thousands of lines); the
+parsing itself is spread over all tasks line by line.
 """
 
 from __future__ import annotations
