@@ -31,3 +31,22 @@ def computed_columns(df: DataFrame) -> DataFrame:
     makes later operators refer to the computed values instead.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def zoned_timestamps(df: DataFrame) -> DataFrame:
+    """Cast naive (timestamp_ntz) columns to session-zone timestamps.
+
+    Source tables store receipt and arrival times without a zone; reports
+    expose them as the session's TIMESTAMP type with the same wall-clock
+    reading.
+    """
+    from pyspark.sql import types as T
+
+    return df.select(
+        *[
+            F.col(f"`{f.name}`").cast("timestamp").alias(f.name)
+            if isinstance(f.dataType, T.TimestampNTZType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.functions.features import gold_features, silver_features
-from admitflow.operators.layout import spread
+from admitflow.operators.layout import spread, zoned_timestamps
 from admitflow.presets import (
     BRONZE_COLUMNS,
     BRONZE_TABLE,
@@ -44,7 +44,7 @@ def landing_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: arrival time and header, blank, good and malformed lines,
     audited from the landing log table."""
     lines = read_table(spark, data_dir, "applicant_lines")
-    return landing.file_manifest(landing.parse_landing_lines(spread(lines))).select(
+    manifest = landing.file_manifest(landing.parse_landing_lines(spread(lines))).select(
         "file_name",
         "landed_at",
         "lines",
@@ -53,6 +53,7 @@ def landing_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "malformed_lines",
         "resent",
     )
+    return zoned_timestamps(manifest)
 
 
 def typed_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

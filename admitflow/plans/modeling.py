@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.operators import metrics, training
-from admitflow.operators.layout import spread
+from admitflow.operators.layout import spread, zoned_timestamps
 from admitflow.operators.scoring import score_table
 from admitflow.operators.summaries import distinct_values
 from admitflow.functions.features import silver_features
@@ -190,4 +190,4 @@ def predict_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
         model, spread(score_requests(spark, data_dir)), keep=["request_id", "received_at"]
     )
     _store_rejected(rejected, spark, data_dir, "requests")
-    return scored
+    return zoned_timestamps(scored)
