@@ -191,3 +191,21 @@ def predict_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _store_rejected(rejected, spark, data_dir, "requests")
     return zoned_timestamps(scored)
+
+
+def programme_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out calibration per programme: rows, mean predicted probability,
+    observed success rate and their gap, to spot programmes where the
+    forest's probabilities run high or low."""
+    model = fitted_model(spark, data_dir)
+    test = split_rows(spark, data_dir).filter(F.col("split") == "test")
+    scored = training.class1_probability(model, test, out="p")
+    return (
+        scored.groupBy(PROGRAMME)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("p").alias("mean_p"),
+            F.avg(F.col(LABEL).cast("double")).alias("success_rate"),
+        )
+        .withColumn("gap", F.col("mean_p") - F.col("success_rate"))
+    )

@@ -123,3 +123,11 @@ def test_training_summary(spark, sf001):
     assert (row["trees"], row["max_depth"]) == (100, 5)
     assert 0.19 <= row["test_rows"] / (row["train_rows"] + row["test_rows"]) <= 0.21
     assert row["auc"] >= 0.85
+
+
+def test_programme_calibration_covers_test_side(spark, sf001):
+    rows = modeling.programme_calibration_job(spark, sf001).collect()
+    test_rows = modeling.split_rows(spark, sf001).filter(F.col("split") == "test").count()
+    assert sum(r["rows"] for r in rows) == test_rows
+    assert all(0.0 <= r["mean_p"] <= 1.0 for r in rows)
+    assert all(r["gap"] == pytest.approx(r["mean_p"] - r["success_rate"]) for r in rows)
