@@ -5,7 +5,8 @@ cut into value ranges at approximate quantiles (a sketch of fixed size), each
 range gets the totals of all lower ranges as an offset (a table with at most
 `buckets` rows per group), and the running sum is finished inside each range
 with a window partitioned by (group, range). Every step is distributed and
-skew-safe because ranges split the distinct values evenly.
+skew-safe because ranges split the distinct values evenly. The per-value
+input is materialized once, so its source is scanned once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from admitflow.workspace import shared_root
+
 
 def value_ranges(df: DataFrame, order_col: str, buckets: int = 64) -> list[float]:
     """Up to buckets - 1 ascending cut points at approximate quantiles of `order_col`.
@@ -40,8 +43,12 @@ def running_totals(
     and `total_<v>` (sum of v over the group) for each v in `value_cols`.
 
     `df` must hold at most one row per (group, order value); aggregate first.
-    Null order values are not allowed.
+    Null order values are not allowed. `df` is read twice (cut points, then
+    totals), so it is checkpointed once to the shared checkpoint folder
+    rather than recomputed from its source.
     """
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     cuts = value_ranges(df, order_col, buckets)
     cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
     order = F.col(order_col).cast("double")
