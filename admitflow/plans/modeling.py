@@ -22,7 +22,7 @@ from admitflow.operators.summaries import distinct_values
 from admitflow.functions.features import silver_features
 from admitflow.plans.layers import applicants, gold_rows
 from admitflow.plans.requests import score_requests
-from admitflow.presets import DEFAULT_FOREST, DEFAULT_SPEC, LABEL, PROGRAMME, ForestParams
+from admitflow.presets import DEFAULT_FOREST, DEFAULT_SPEC, ENTRY_YEAR, LABEL, PROGRAMME, ForestParams
 from admitflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -43,11 +43,12 @@ def split_rows(spark: SparkSession, data_dir: str, params: ForestParams = DEFAUL
     """Labelled, complete gold rows with their 'train' / 'test' side.
 
     The side depends on the gold values only; each row also carries its
-    source position, which the fit uses to spread identical copies.
+    entry year (for per-cohort evaluation) and its source position, which the
+    fit uses to spread identical copies.
     """
     raw = training.with_source_position(applicants(spark, data_dir))
     gold = silver_features(raw).select(
-        *DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features, *training.SOURCE_POSITION
+        *DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features, ENTRY_YEAR, *training.SOURCE_POSITION
     )
     rows = training.training_rows(spread(gold), params)
     side = training.split_side([*DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features], params)
@@ -205,3 +206,12 @@ def programme_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("gap", F.col("mean_p") - F.col("success_rate"))
     )
+
+
+def auc_by_entry_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out exact AUC of the forest per entry year, to see whether older
+    cohorts rank differently from recent ones."""
+    model = fitted_model(spark, data_dir)
+    test = split_rows(spark, data_dir).filter(F.col("split") == "test")
+    scored = training.class1_probability(model, test, out="p")
+    return metrics.exact_auc(scored, "p", LABEL, group_cols=[ENTRY_YEAR])

@@ -131,3 +131,20 @@ def test_programme_calibration_covers_test_side(spark, sf001):
     assert sum(r["rows"] for r in rows) == test_rows
     assert all(0.0 <= r["mean_p"] <= 1.0 for r in rows)
     assert all(r["gap"] == pytest.approx(r["mean_p"] - r["success_rate"]) for r in rows)
+
+
+def test_auc_by_entry_year_matches_pair_counting(spark, sf001, model):
+    got = {r["ano_ingreso"]: r for r in modeling.auc_by_entry_year_job(spark, sf001).collect()}
+    test = modeling.split_rows(spark, sf001).filter(F.col("split") == "test")
+    rows = training.class1_probability(model, test, out="p").select(
+        "ano_ingreso", "exito_academico", "p"
+    ).collect()
+    for year in {r[0] for r in rows}:
+        pos = [r[2] for r in rows if r[0] == year and r[1] == 1]
+        neg = [r[2] for r in rows if r[0] == year and r[1] == 0]
+        assert (got[year]["positives"], got[year]["negatives"]) == (len(pos), len(neg))
+        if pos and neg:
+            wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+            assert got[year]["auc"] == pytest.approx(wins / (len(pos) * len(neg)))
+        else:
+            assert got[year]["auc"] is None
