@@ -15,7 +15,7 @@ holds the corpus vocabulary.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from admitflow.sources.tables import read_table
 WORD, RUN = 0, 1
 #: Stands for a document's end among its words; no word can hold white space.
 END = b"\n"
+PORTION = 3_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -60,6 +61,16 @@ def byte_runs(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[inside], np.cumsum(sizes) - sizes
 
 
+def portions(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Consecutive texts of about `PORTION` bytes together, to bound the arrays made of them."""
+    first = size = 0
+    for place, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= PORTION or place == len(texts):
+            yield texts[first:place]
+            first, size = place, 0
+
+
 class PartialMatch:
     """Symbol counts by context, for all context lengths up to `order`."""
 
@@ -130,8 +141,10 @@ def count_block(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     keys = np.concatenate([word_keys(words), word_keys(others)])
     counts = np.concatenate([np.fromiter(words.values(), np.int64), np.zeros(len(others), np.int64)])
     runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if learned:
-        runs, times = np.unique(byte_runs(learned, int(rows["run_order"].iloc[0]))[0], return_counts=True)
+    for part in portions(learned):
+        more = np.unique(byte_runs(part, int(rows["run_order"].iloc[0]))[0], return_counts=True)
+        runs, place = np.unique(np.concatenate([runs, more[0]]), return_inverse=True)
+        times = np.bincount(place, np.concatenate([times, more[1]])).astype(np.int64)
     return pd.DataFrame(
         {
             "block": np.int32(block[0]),
@@ -209,10 +222,11 @@ def score_texts(
         texts = [text.encode() for text in rows["text"]]
         if not texts:
             return pd.DataFrame(columns=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-        runs, starts = byte_runs(texts, order)
-        distinct, place = np.unique(runs, return_inverse=True)
-        score = np.add.reduceat(model.value.log10(distinct)[place], starts)
-        del runs, distinct, place
+        score = []
+        for part in portions(texts):
+            runs, starts = byte_runs(part, order)
+            distinct, place = np.unique(runs, return_inverse=True)
+            score.append(np.add.reduceat(model.value.log10(distinct)[place], starts))
         dictionary = dictionary.sort_values("key")
         keys, weights = [dictionary["key"].to_numpy()], [np.log10(dictionary["n"].to_numpy() + 1.0)]
         own = list({word for text in texts for word in words_of(text)})
@@ -230,7 +244,7 @@ def score_texts(
                 "n_tokens": tokens,
                 "n_known": np.subtract(tokens, unknown),
                 "base_score": base,
-                "score": score,
+                "score": np.concatenate(score),
             }
         )
 
