@@ -184,7 +184,7 @@ def find_personal_data(df: DataFrame, id_column: str = "doc_id", text_column: st
     id_type = rows.schema["id"].dataType.simpleString()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             yield pd.DataFrame({"id": batch["id"], "found": [text_spans(t) for t in batch["text"]]})
 
     spans = "array<struct<kind:string,start:int,end:int,disguised:boolean>>"

@@ -199,6 +199,7 @@ def record_ranges(archives: DataFrame) -> DataFrame:
                     file.seek(stored_start(file, members[INDEX]))
                     lines = file.read(members[INDEX]["size"]).decode().splitlines()
                 places = [json.loads(line.split(" ", 2)[2]) for line in lines]
+                # Every archive holds a page, so no frame is empty.
                 yield pd.DataFrame(
                     {
                         "archive": path,
@@ -219,7 +220,7 @@ def read_records(ranges: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filter(len, batches):
             found = []
             for path, places in batch.groupby("archive", sort=False):
                 system, name = fs.FileSystem.from_uri(path)
