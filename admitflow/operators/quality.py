@@ -31,7 +31,9 @@ def schema_check(
             c = F.col(f"`{name}`")
             there = c.try_cast(kind)
             back = there.try_cast(have)
-            lossy = c.isNotNull() & (there.isNull() | ~back.eqNullSafe(c))
+            # Of a text only the value counts, not its spelling: 7.50 is a double.
+            changed = F.lit(False) if have == "string" else ~back.eqNullSafe(c)
+            lossy = c.isNotNull() & (there.isNull() | changed)
             aggs.append(F.count_if(lossy).alias(f"_bad{len(rows)}"))
             bad = F.col(f"_bad{len(rows)}")
         elif have is None:

@@ -100,12 +100,12 @@ def with_source_position(df: DataFrame) -> DataFrame:
     """Add each row's file and row index, read from the Parquet scan.
 
     A row's position is fixed for a given input however Spark splits the
-    files, so it can tell identical copies apart without breaking
-    repeatability.
+    files and whichever folder holds them, so it can tell identical copies
+    apart without breaking repeatability.
     """
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias(SOURCE_POSITION[0]),
+        F.col("_metadata.file_name").alias(SOURCE_POSITION[0]),
         F.col("_metadata.row_index").alias(SOURCE_POSITION[1]),
     )
 
@@ -120,8 +120,7 @@ def training_layout(
     sampling, is the same on every run, while many identical copies of one
     row still spread over all partitions.
     """
-    spark = train.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or params.partitions
     cols = [*params.features, params.label]
     position = [c for c in SOURCE_POSITION if c in train.columns]
     rows = numeric_features(train.select(*cols, *position), params).withColumn(

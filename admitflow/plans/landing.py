@@ -26,7 +26,7 @@ from admitflow.presets import (
     SILVER_TABLE,
 )
 from admitflow.sources import landing
-from admitflow.sources.tables import read_table, save_layer, scan_layer
+from admitflow.sources.tables import layer_path, read_table, save_layer, scan_layer
 from admitflow.workspace import shared_root
 
 log = logging.getLogger(__name__)
@@ -116,7 +116,7 @@ def lineage_columns(
     feature_version: str = FEATURE_VERSION,
 ) -> DataFrame:
     """Typed rows tagged with source file, line, load time and feature version."""
-    loaded_at = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_at = run_ts or dt.datetime.now(dt.timezone.utc)
     rows = landing.good_rows(parsed_landing(spark, root), origin=("source_file", "line_no"))
     return rows.select(
         *BRONZE_NAMES,
@@ -145,9 +145,7 @@ def gold_upsert(spark: SparkSession, root: str, location: str) -> DataFrame:
     shared_root(spark)
     parsed = parsed_landing(spark, root)
     good = landing.good_rows(parsed, origin=("landed_at", "file_name", "line_no"))
-    have_state = spark.catalog.tableExists(MERGE_STATE_TABLE) or _exists(
-        spark, posixpath.join(location, "gold.db", "ml_features_by_dni")
-    )
+    have_state = layer_path(spark, MERGE_STATE_TABLE, location) is not None
     if have_state:
         merged_files = scan_layer(spark, MERGED_FILES_TABLE, location).select("file_name")
         good = good.join(merged_files, "file_name", "left_anti")
@@ -167,24 +165,17 @@ def gold_upsert(spark: SparkSession, root: str, location: str) -> DataFrame:
     ).select("_r.*")
     unkeyed = incoming.filter(F.col(KEY).isNull()).dropDuplicates(["_file_name", "_line_no"])
     state = latest.unionByName(unkeyed).checkpoint()
-    new_files = good.select("file_name", "landed_at").distinct()
-    save_layer(spark, state, MERGE_STATE_TABLE, location)
+    files = good.select("file_name", "landed_at").distinct()
     if have_state:
-        new_files.write.mode("append").parquet(
-            posixpath.join(location, "gold.db", "merged_files")
-        )
-        spark.catalog.refreshTable(MERGED_FILES_TABLE)
-    else:
-        save_layer(spark, new_files, MERGED_FILES_TABLE, location)
+        files = files.unionByName(scan_layer(spark, MERGED_FILES_TABLE, location))
+    files = files.checkpoint()
+    # The list follows the rows: a run that ends between them merges the files again,
+    # which changes nothing.
+    save_layer(spark, state, MERGE_STATE_TABLE, location)
+    save_layer(spark, files, MERGED_FILES_TABLE, location)
     return scan_layer(spark, MERGE_STATE_TABLE, location).select(*gold_cols)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
 
 def _landing_lines_sql() -> str:
     ints = {"bigint": "BIGINT", "int": "INTEGER"}

@@ -27,7 +27,7 @@ from admitflow.presets import (
     PROGRAMME,
     SILVER_TABLE,
 )
-from admitflow.sources.tables import read_table, save_layer, save_partitioned, scan_layer
+from admitflow.sources.tables import layer_path, read_table, save_layer, save_partitioned, scan_layer
 from admitflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -161,7 +161,7 @@ def layer_save_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read bronze.admissions_raw by name, storing it first if absent."""
     location = layer_location(spark, data_dir)
-    if not spark.catalog.tableExists(BRONZE_TABLE):
+    if layer_path(spark, BRONZE_TABLE, location) is None:
         save_layer(spark, applicants(spark, data_dir), BRONZE_TABLE, location)
     return scan_layer(spark, BRONZE_TABLE, location)
 
@@ -175,9 +175,11 @@ def partitioned_save_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each layer after the chain; projections keep every row."""
-    bronze = applicants(spark, data_dir)
-    silver = silver_features(bronze)
-    gold = gold_features(silver)
-    counts = layer_counts([("bronze", bronze), ("silver", silver), ("gold", gold)])
-    return counts
+    """Row count of each stored layer after a run of the chain."""
+    bronze = layer_save_job(spark, data_dir)
+    location = layer_location(spark, data_dir)
+    save_layer(spark, silver_features(bronze), SILVER_TABLE, location)
+    silver = scan_layer(spark, SILVER_TABLE, location)
+    save_layer(spark, gold_features(silver), GOLD_TABLE, location)
+    gold = scan_layer(spark, GOLD_TABLE, location)
+    return layer_counts([("bronze", bronze), ("silver", silver), ("gold", gold)])

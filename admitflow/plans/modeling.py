@@ -23,16 +23,11 @@ from admitflow.functions.features import silver_features
 from admitflow.plans.layers import applicants, gold_rows
 from admitflow.plans.requests import score_requests
 from admitflow.presets import DEFAULT_FOREST, DEFAULT_SPEC, ENTRY_YEAR, LABEL, PROGRAMME, ForestParams
-from admitflow.workspace import job_folder
+from admitflow.workspace import folder_names, job_folder, path_exists
 
 log = logging.getLogger(__name__)
 
-_FITTED: dict[tuple[str, str], PipelineModel] = {}
-_SAVED: dict[tuple[str, str], str] = {}
-
-
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir
+_FITTED: dict[tuple[str, str, ForestParams], PipelineModel] = {}
 
 
 def model_folder(spark: SparkSession, data_dir: str) -> str:
@@ -59,7 +54,7 @@ def fitted_model(
     spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST
 ) -> PipelineModel:
     """The forest fitted on the train side (fitted once per session and data)."""
-    key = _key(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, params)
     if key not in _FITTED:
         train = split_rows(spark, data_dir, params).filter(F.col("split") == "train")
         _FITTED[key] = training.fit_forest(train.drop("split"), params)
@@ -68,10 +63,12 @@ def fitted_model(
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The model stored by the training job, training it first when absent."""
-    key = _key(spark, data_dir)
-    if key not in _SAVED:
+    path = posixpath.join(model_folder(spark, data_dir), "model")
+    # The forest is the last part of the model to be written.
+    stages = folder_names(spark, posixpath.join(path, "stages"))
+    if not any(path_exists(spark, posixpath.join(path, "stages", s, "treesMetadata/_SUCCESS")) for s in stages):
         train_admission_model_job(spark, data_dir)
-    return training.load_model(_SAVED[key])
+    return training.load_model(path)
 
 
 def save_programmes(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -98,7 +95,6 @@ def train_admission_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = metrics.overall_auc(scored, "p", LABEL).first()["auc"]
     log.warning("held-out AUC: %s", "n/a" if auc is None else f"{auc:.3f}")
     print(f"AUC: {'n/a' if auc is None else format(auc, '.3f')}")
-    _SAVED[_key(spark, data_dir)] = model_path
     counts = split.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),

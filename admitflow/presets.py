@@ -131,7 +131,11 @@ class DecisionPolicy:
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Random forest and split settings of the admissions model."""
+    """Random forest and split settings of the admissions model.
+
+    The trees depend on `partitions`, the number of parts that training rows are
+    dealt to; raise it with the size of the data.
+    """
 
     num_trees: int = 100
     max_depth: int = 5
@@ -141,6 +145,7 @@ class ForestParams:
     bootstrap: bool = True
     test_fraction: float = 0.2
     split_seed: int = 42
+    partitions: int = 64
     features: tuple[str, ...] = FEATURES
     label: str = LABEL
 

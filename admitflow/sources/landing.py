@@ -28,7 +28,8 @@ from admitflow.presets import BRONZE_COLUMNS
 
 # Commas followed by an even number of quotes up to the end of the line are
 # outside quotes (valid once the line's quote count is known to be even).
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# The possessive quantifiers never go back, so long lines need no deep recursion.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 _TYPE_PATTERNS = {
     "bigint": r"\A-?[0-9]+\z",
@@ -60,14 +61,16 @@ def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
     """Split whole-file rows (source_file, landed_at, value) into numbered lines."""
-    path = F.regexp_replace(F.col("source_file"), r"^file:(//)?", "")
+    # Spark gives paths percent-encoded; a plain "+" stands for itself in them.
+    decoded = F.url_decode(F.replace(F.col("source_file"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^file:(//)?", "")
     plain_prefix = prefix.replace("file://", "").replace("file:", "")
     relative = F.when(
         path.startswith(plain_prefix), F.substring(path, len(plain_prefix) + 1, 1 << 30)
     ).otherwise(path)
     return files.select(
         relative.alias("file_name"),
-        F.col("source_file"),
+        decoded.alias("source_file"),
         F.col("landed_at"),
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
     ).select(

@@ -7,11 +7,14 @@ so a new session (or a new cluster) can overwrite or read them by name.
 from __future__ import annotations
 
 import posixpath
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admitflow.workspace import folder_names, path_exists
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table `name` stored as `<data_dir>/<name>.parquet`."""
@@ -31,6 +34,22 @@ def table_location(location: str, table: str) -> str:
     return posixpath.join(location, namespace + ".db", name)
 
 
+def _register(spark: SparkSession, table: str, path: str) -> None:
+    """Let the catalog's table name stand for the version stored at `path`."""
+    fmt = posixpath.basename(path).rpartition("-")[2]
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source=fmt)
+
+
+def layer_path(spark: SparkSession, table: str, location: str) -> str | None:
+    """The newest complete version of the table under `location`, if there is one."""
+    root = table_location(location, table)
+    for version in sorted(folder_names(spark, root), reverse=True):
+        if path_exists(spark, posixpath.join(root, version, "_SUCCESS")):
+            return posixpath.join(root, version)
+    return None
+
+
 def save_layer(
     spark: SparkSession,
     df: DataFrame,
@@ -41,34 +60,31 @@ def save_layer(
 ) -> str:
     """Replace the whole table `namespace.name` with `df`, creating the namespace.
 
-    The table gets an explicit path under `location`, which lets a later
-    session overwrite it even though its in-memory catalog has never seen it.
-    Returns the table's path.
+    Rows go to a new version folder under `location`, named by time and format. The
+    table's name moves to it once it is complete, so a failed write leaves the old
+    version in place. Old versions stay until an operator of the store removes them.
+    Returns the version's path.
     """
-    namespace = table.split(".", 1)[0]
-    ensure_namespace(spark, namespace, location)
-    path = table_location(location, table)
-    writer = df.write.mode("overwrite").format(fmt).option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer.saveAsTable(table)
+    ensure_namespace(spark, table.split(".", 1)[0], location)
+    path = posixpath.join(table_location(location, table), f"v{time.time_ns():020d}-{fmt}")
+    df.write.format(fmt).partitionBy(*partition_by).save(path)
+    _register(spark, table, path)
     return path
 
 
 def scan_layer(spark: SparkSession, table: str, location: str | None = None) -> DataFrame:
     """Read a layer table by its qualified name.
 
-    When the session's catalog does not know the table yet (a new session),
-    it is registered from `location` first.
+    With a `location`, the name is first tied to the newest version stored there: a
+    new session doesn't know the table yet, and another folder's table may bear the
+    same name.
     """
-    if not spark.catalog.tableExists(table) and location:
-        namespace = table.split(".", 1)[0]
-        ensure_namespace(spark, namespace, location)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} USING parquet "
-            f"LOCATION '{table_location(location, table)}'"
-        )
+    if location:
+        path = layer_path(spark, table, location)
+        if path is None:
+            raise FileNotFoundError(f"{table} is not stored under {location}")
+        ensure_namespace(spark, table.split(".", 1)[0], location)
+        _register(spark, table, path)
     return spark.table(table)
 
 
@@ -81,13 +97,16 @@ def save_partitioned(
 ) -> DataFrame:
     """Store `df` partitioned by one column and read it back in `df`'s column order.
 
-    Rows are first hash-partitioned by the partition column so each task writes
-    few folders; a null value forms its own partition and reads back as null.
-    Catalyst moves the partition column last on read, so columns are
-    re-selected by name.
+    Rows are rebalanced by the partition column: tasks write few folders, and a
+    value that holds many rows is written by several tasks. Folders can't be named
+    by an empty text, so a flag beside the rows tells it from null.
     """
-    columns = df.columns
-    clustered = df.repartition(F.col(partition_column))
-    save_layer(spark, clustered, table, location, partition_by=[partition_column])
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*columns)
+    column = F.col(partition_column)
+    flagged = df.withColumn("_empty_text", F.coalesce(column.cast("string") == "", F.lit(False)))
+    path = save_layer(
+        spark, flagged.hint("rebalance", column), table, location, partition_by=[partition_column]
+    )
+    kind = df.schema[partition_column].dataType
+    stored = spark.read.schema(flagged.schema).parquet(path)
+    restored = F.when(F.col("_empty_text"), F.lit("").cast(kind)).otherwise(column)
+    return stored.withColumn(partition_column, restored).select(*df.columns)

@@ -18,8 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from admitflow.functions.features import bronze_to_gold
 from admitflow.presets import BRONZE_COLUMNS, DEFAULT_SPEC
+from admitflow.workspace import path_exists
 from admitflow.sources.landing import good_rows, lines_of_files, malformed_rows, parse_landing_lines
 
+#: Files are read however old they are. The stream remembers every file it has
+#: read, so move files that were read long ago to another folder.
+ANY_AGE = "36500d"
+
 GOLD_SCHEMA = (
     "dni bigint, programa_elegido string, exito_academico int, nota_normalizada double, "
     "edad int, creditos_ratio double, rama_ciencias int, rama_sociales int, "
@@ -35,6 +40,7 @@ def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_AGE)
         .load(root)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
@@ -80,7 +86,6 @@ def start_incremental_gold(
 def appended_gold(spark: SparkSession, output: str) -> DataFrame:
     """The gold rows appended so far (empty before the first batch)."""
     path = posixpath.join(output, "gold")
-    try:
-        return spark.read.schema(GOLD_SCHEMA + ", batch bigint").parquet(path).drop("batch")
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], GOLD_SCHEMA)
+    return spark.read.schema(GOLD_SCHEMA + ", batch bigint").parquet(path).drop("batch")

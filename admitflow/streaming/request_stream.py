@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from admitflow.functions.contract import is_valid
 from admitflow.operators.requests import first_received, late_arrivals
 from admitflow.operators.scoring import score_table
+from admitflow.streaming.landing_stream import ANY_AGE
+from admitflow.workspace import path_exists
 
 SCORED_SCHEMA = (
     "request_id string, received_at timestamp_ntz, prediction string, probability double, "
@@ -38,17 +40,11 @@ def request_stream(
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source)
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def start_scoring(
     spark: SparkSession,
     source: str,
@@ -56,19 +52,20 @@ def start_scoring(
     model: PipelineModel,
     output: str,
     checkpoint: str,
-    horizon_seconds: int = 3600,
+    horizon_seconds: int | None = None,
     max_files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score each request id once; results under `<output>/scored`, rejected
-    first copies with their violations under `<output>/rejected`.
+    first copies with their violations under `<output>/rejected`. A retry is
+    dropped however late it comes; `horizon_seconds` forgets ids not received for
+    that long, for sources that promise not to retry later.
 
     Per micro-batch: the first copy of each id in the batch (`min_by`, a
-    partial aggregate), minus ids already seen within the retry horizon, is
+    partial aggregate), minus ids already seen, is
     validated and scored. The seen-id table is versioned by batch id
     (`<output>/seen/v=<id>`), so a replayed batch reads the same previous
-    version and rewrites the same outputs. Ids older than the horizon before
-    the newest receipt are dropped from it, which keeps it bounded.
+    version and rewrites the same outputs.
     """
     seen_root = posixpath.join(output, "seen")
 
@@ -76,7 +73,7 @@ def start_scoring(
         previous = posixpath.join(seen_root, f"v={batch_id - 1}")
         firsts = first_received(batch).drop("copies")
         seen = None
-        if batch_id > 0 and _exists(spark, previous):
+        if batch_id > 0 and path_exists(spark, previous):
             seen = spark.read.parquet(previous)
             firsts = firsts.join(seen.select("request_id"), "request_id", "left_anti")
         rows = firsts.persist()
@@ -95,11 +92,12 @@ def start_scoring(
             latest = latest.unionByName(seen).groupBy("request_id").agg(
                 F.max("last_received").alias("last_received")
             )
-        newest = latest.agg(F.max("last_received")).scalar()
-        kept = latest.filter(
-            F.col("last_received") >= newest - F.make_interval(secs=F.lit(horizon_seconds))
-        )
-        kept.write.mode("overwrite").parquet(posixpath.join(seen_root, f"v={batch_id}"))
+        if horizon_seconds is not None:
+            newest = latest.agg(F.max("last_received")).scalar()
+            latest = latest.filter(
+                F.col("last_received") >= newest - F.make_interval(secs=F.lit(horizon_seconds))
+            )
+        latest.write.mode("overwrite").parquet(posixpath.join(seen_root, f"v={batch_id}"))
 
     stream = request_stream(spark, source, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -109,10 +107,9 @@ def start_scoring(
 
 def scored_requests(spark: SparkSession, output: str) -> DataFrame:
     path = posixpath.join(output, "scored")
-    try:
-        return spark.read.schema(SCORED_SCHEMA + ", batch bigint").parquet(path).drop("batch")
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], SCORED_SCHEMA)
+    return spark.read.schema(SCORED_SCHEMA + ", batch bigint").parquet(path).drop("batch")
 
 
 def _hourly(events: DataFrame, time_col: str) -> DataFrame:
@@ -176,10 +173,9 @@ def hourly_report(spark: SparkSession, source: str, schema, output: str) -> Data
     same files with the same aggregation, so the report covers every hour.
     """
     columns = "window_start timestamp_ntz, requests bigint, distinct_ids bigint, valid bigint, rejected bigint"
-    try:
+    emitted = spark.createDataFrame([], columns)
+    if path_exists(spark, output):
         emitted = spark.read.schema(columns).parquet(output)
-    except Exception:
-        emitted = spark.createDataFrame([], columns)
     last = emitted.agg(F.max("window_start")).first()[0]
     rest = spark.read.schema(schema).parquet(source)
     if last is not None:

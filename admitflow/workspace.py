@@ -36,3 +36,19 @@ def dataset_tag(path: str) -> str:
 def job_folder(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder under the shared root for outputs derived from `data_dir`."""
     return posixpath.join(shared_root(spark), "admitflow", dataset_tag(data_dir), *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any storage that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, in any storage that Spark reads; none if it is missing."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
