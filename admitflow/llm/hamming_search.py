@@ -70,8 +70,9 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, segments: int) ->
             "query", "segment", "value", F.explode(flips).alias("flip")
         )
         probes = probes.select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        # Spark can't foresee how many values the flips make, and might broadcast them.
         hits = (
-            probes.join(index, ["segment", "value"])
+            probes.hint("merge").join(index, ["segment", "value"])
             .select("query", "found", "first_id", "ids", distance("query", "found", segments).alias("distance"))
             .distinct()
         )
