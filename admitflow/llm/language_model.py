@@ -7,9 +7,11 @@ which the symbols of the longer one are excluded. Every distinct symbol seen in
 context gives half a count to the escape (method D). The document's score is the log10
 probability of its bytes, with A-Z in lower case, and of its end.
 
-Documents are dealt to blocks. Each block counts its own words, the counts meet
-by word, and each block gets back a dictionary of just its own words, so no task
-holds the corpus vocabulary.
+Documents are dealt to blocks. Each block counts its own words and byte runs, and the
+counts meet by key. Runs whose contexts end alike are scored together, as they back
+off to the same shorter contexts. Each block gets back the counts of its own words
+and the scores of its own runs, so no task holds the model or the vocabulary, and
+every count of the corpus is used.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ WORD, RUN = 0, 1
 #: Stands for a document's end among its words; no word can hold white space.
 END = b"\n"
 PORTION = 3_000_000
+#: Runs of up to this many bytes are few whatever the corpus size (at most 256 ** 3), so every
+#: task may hold their counts; longer ones are dealt out by as many last bytes of their context.
+SHORT = 3
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -126,25 +131,23 @@ class PartialMatch:
 
 
 def count_block(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """A block's words with their training counts, and its training texts' byte runs."""
+    """A block's words and byte runs with their training counts, 0 for those only held-out texts have."""
     words: Counter = Counter()
     others: set = set()
-    learned = []
+    texts: tuple[list, list] = ([], [])
     for text, held_out in zip(rows["text"], rows["held_out"], strict=True):
         raw = text.encode()
-        if held_out:
-            others.update(words_of(raw))
-        else:
-            words.update(words_of(raw))
-            learned.append(raw)
+        (others if held_out else words).update(words_of(raw))
+        texts[not held_out].append(raw)
     others.difference_update(words)
     keys = np.concatenate([word_keys(words), word_keys(others)])
     counts = np.concatenate([np.fromiter(words.values(), np.int64), np.zeros(len(others), np.int64)])
     runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for part in portions(learned):
-        more = np.unique(byte_runs(part, int(rows["run_order"].iloc[0]))[0], return_counts=True)
-        runs, place = np.unique(np.concatenate([runs, more[0]]), return_inverse=True)
-        times = np.bincount(place, np.concatenate([times, more[1]])).astype(np.int64)
+    for learned, group in enumerate(texts):
+        for part in portions(group):
+            more = np.unique(byte_runs(part, int(rows["run_order"].iloc[0]))[0], return_counts=True)
+            runs, place = np.unique(np.concatenate([runs, more[0]]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, more[1] * learned])).astype(np.int64)
     return pd.DataFrame(
         {
             "block": np.int32(block[0]),
@@ -155,28 +158,38 @@ def count_block(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def fit_partial_match(runs: DataFrame, order: int, most_runs: int) -> PartialMatch:
-    """The model from counted runs (key, n) of the whole corpus.
+def end_counts(runs: np.ndarray, counts: np.ndarray, lengths: range) -> list[tuple]:
+    """Per context length, that length, the distinct ends of the runs and how often each occurs."""
+    found = []
+    for length in lengths:
+        ends, place = np.unique(runs & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        found.append((np.full(len(ends), length), ends, np.bincount(place, counts, len(ends))))
+    return found
 
-    Counts of all context lengths are summed on the cluster. The model holds at
-    most `most_runs` of them, which bounds what each task gets: beyond it, those
-    below the least power of two that fits are left out at every length alike.
+
+def score_runs(runs: DataFrame, order: int, parts: int) -> DataFrame:
+    """The log10 probability (`value`) of every run (`key`), from the runs' counts `n` in each block.
+
+    A part holds all runs whose contexts have the same last bytes, so it can count
+    every longer context by itself; the counts of shorter ones go to each part.
     """
-    suffixes = F.explode(F.sequence(F.lit(0), F.lit(order))).alias("length")
-    mask = F.expr("shiftleft(1L, 8 * (length + 1)) - 1")
-    whole = runs.groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stored(
-        whole.select("key", "n", suffixes)
-        .groupBy("length", F.col("key").bitwiseAND(mask).alias("key"))
-        .agg(F.sum("n").alias("n")),
-        "byte-runs",
+    whole = stored(runs.groupBy("key").agg(F.sum("n").alias("n")), "byte-runs")
+    size = min(SHORT, order + 1)
+    ends = F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1))
+    short = whole.filter("n > 0").groupBy(ends.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    shared = runs.sparkSession.sparkContext.broadcast(
+        end_counts(short.column("key").to_numpy(), short.column("n").to_numpy(), range(size))
     )
-    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()
-    least = 0
-    while sum(row["count"] for row in sizes if row["power"] >= least) > most_runs:
-        least += 1
-    kept = counts.filter(F.col("n") >= 2**least).toArrow()
-    return PartialMatch(order, *(kept.column(name).to_numpy() for name in ("length", "key", "n")))
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        learned = rows[rows["n"] > 0]
+        longer = end_counts(learned["key"].to_numpy(), learned["n"].to_numpy(), range(size, order + 1))
+        model = PartialMatch(order, *map(np.concatenate, zip(*shared.value, *longer, strict=True)))
+        return pd.DataFrame({"key": rows["key"], "value": model.log10(rows["key"].to_numpy())})
+
+    last = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    part = F.pmod(F.xxhash64(last), F.lit(parts)).alias("part")
+    return whole.select("key", "n", part).groupBy("part").applyInPandas(score, "key long, value double")
 
 
 def score_texts(
@@ -185,7 +198,6 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     order: int = 5,
-    most_runs: int = 3_000_000,
 ) -> DataFrame:
     """Score every text by a model trained on the rows where `held_out` is false.
 
@@ -194,7 +206,6 @@ def score_texts(
     ids are kept as they come; with no training rows every word is unknown and
     every byte equally likely. Other columns are left out.
     """
-    spark = df.sparkSession
     rows = df.select(
         F.col(id_column).alias("id"),
         filled(F.col(text_column)).alias("text"),
@@ -210,25 +221,26 @@ def score_texts(
     words = counts.filter(F.col("kind") == WORD)
     known = words.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 0")
     train_tokens, vocabulary = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    model = spark.sparkContext.broadcast(
-        fit_partial_match(counts.filter(F.col("kind") == RUN), order, most_runs)
-    )
-    dictionary = words.select(
-        "block", "key", F.sum("n").over(Window.partitionBy("key")).alias("n")
-    ).filter("n > 0")
+    totals = F.sum("n").over(Window.partitionBy("key")).cast("double")
+    own_words = words.select("block", "kind", "key", totals.alias("value")).filter("value > 0")
+    runs = counts.filter(F.col("kind") == RUN)
+    # The scores grow with the corpus, so they are never broadcast.
+    scores = score_runs(runs, order, blocks).hint("merge")
+    dictionary = own_words.union(runs.join(scores, "key").select("block", "kind", "key", "value"))
     floor = np.log10(train_tokens + vocabulary + 1)
 
     def score_block(rows: pd.DataFrame, dictionary: pd.DataFrame) -> pd.DataFrame:
         texts = [text.encode() for text in rows["text"]]
         if not texts:
             return pd.DataFrame(columns=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+        dictionary = dictionary.sort_values("key")
+        of_runs, of_words = (dictionary[dictionary["kind"] == kind] for kind in (RUN, WORD))
+        keys, values = [of_runs["key"].to_numpy()], [of_runs["value"].to_numpy()]
         score = []
         for part in portions(texts):
             runs, starts = byte_runs(part, order)
-            distinct, place = np.unique(runs, return_inverse=True)
-            score.append(np.add.reduceat(model.value.log10(distinct)[place], starts))
-        dictionary = dictionary.sort_values("key")
-        keys, weights = [dictionary["key"].to_numpy()], [np.log10(dictionary["n"].to_numpy() + 1.0)]
+            score.append(np.add.reduceat(PartialMatch.find(0, runs, keys, values), starts))
+        keys, weights = [of_words["key"].to_numpy()], [np.log10(of_words["value"].to_numpy() + 1.0)]
         own = list({word for text in texts for word in words_of(text)})
         weight = dict(zip(own, PartialMatch.find(0, word_keys(own), keys, weights).tolist(), strict=True))
         tokens, unknown, base = [], [], []

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from admitflow.llm.language_model import PartialMatch, score_texts
+from admitflow.llm.language_model import PartialMatch, byte_runs, end_counts, score_texts
 from admitflow.llm.toxicity import LetterModel, score_toxicity, trigrams
 
 
@@ -40,6 +40,20 @@ def test_text_scores(spark):
     assert score_texts(rows.limit(0), "held").count() == 0
 
 
+def test_text_scores_use_every_count_of_the_corpus(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeé ", k=6)) for _ in range(60)]
+    texts = [" ".join(rng.choices(words, k=25)) for _ in range(60)] + [""]
+    rows = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    for order in (1, 5):
+        runs, _ = byte_runs([t.encode() for i, t in enumerate(texts) if i % 4], order)
+        tables = end_counts(runs, np.ones(len(runs)), range(order + 1))
+        model = PartialMatch(order, *map(np.concatenate, zip(*tables, strict=True)))
+        for row in score_texts(rows.repartition(3), "held", order=order).collect():
+            alone = model.log10(byte_runs([texts[row.doc_id].encode()], order)[0]).sum()
+            assert math.isclose(row.score, alone, abs_tol=1e-6)
+
+
 def test_disguised_words_are_restored():
     model = LetterModel(trigrams(["villain"] * 20 + ["garden", "water", "stone"] * 5))
     for written in ("v1ll41n", "v.i.l.l.a.i.n", "villaaain", "v i l l a i n"):
