@@ -62,3 +62,12 @@ def test_benchmark_items_survive_substitutions(spark):
     found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), items, block_characters=150)
     overlaps = {r.doc_id: [(o["item"], o.words) for o in r.overlaps] for r in found.collect()}
     assert overlaps == {1: [("7", 32)], 2: [], 3: [], 4: [("7", 40)]}
+
+
+def test_passages_that_begin_inside_a_sentence_are_cut(spark):
+    clauses = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(6)]
+    shared = ", ".join(clauses)
+    rows = [(1, f"Once more, {shared}, and so on."), (2, f"Another start of it, {shared}; then another end.")]
+    kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert kept[0].text == rows[0][1] and kept[1].removed_words >= 40
+    assert kept[1].text.startswith("Another start of it, ") and kept[1].text.endswith("then another end.")
