@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admitflow.functions.contract import field_fails, is_valid, violations
 from admitflow.functions.decisions import confidence_band, decision_label
 from admitflow.functions.features import is_finite
+from admitflow.operators.ordering import running_totals
 from admitflow.presets import DEFAULT_CONTRACT, DEFAULT_POLICY, DecisionPolicy, ScoringContract
 
 
@@ -194,3 +195,39 @@ def daily_drift(
         "gold_mean",
         (F.col("request_mean") - F.col("gold_mean")).alias("mean_shift"),
     )
+
+
+def weekly_scores(
+    df: DataFrame,
+    p: str,
+    received: str = "received_at",
+    policy: DecisionPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Per week of receipt (from Monday): rows per decision and band, mean and quantiles of `p`.
+
+    A quantile is the smallest score with at least that share of the week's rows
+    at or below it. `mean_shift` is the change of the mean since the latest earlier
+    week that has rows. Rows without a time or a score are left out.
+    """
+    week = F.date_trunc("week", received).cast("date").alias("week_start")
+    scores = df.select(week, F.col(p).alias("p")).filter("week_start IS NOT NULL AND p IS NOT NULL")
+    counts = scores.groupBy("week_start", "p").agg(F.count(F.lit(1)).alias("n"))
+    run = running_totals(counts, "p", ["n"], group_cols=["week_start"])
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    label, band = decision_label(F.col("p"), policy), confidence_band(F.col("p"), policy)
+    weeks = run.groupBy("week_start").agg(
+        F.sum("n").alias("scored"),
+        *[rows_where(label == name).alias(name) for name in (policy.positive, policy.negative)],
+        *[rows_where(band == name).alias(name) for name in ("high", "medium", "low")],
+        (F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("mean_p"),
+        *[
+            F.min(F.when(F.col("cum_n") * 100 >= F.col("total_n") * share, F.col("p"))).alias(f"p{share}")
+            for share in (10, 25, 50, 75, 90)
+        ],
+    )
+    # One row per week is left, so ordering them all in one task is cheap.
+    earlier = F.lag("mean_p").over(Window.orderBy("week_start"))
+    return weeks.withColumn("mean_shift", F.col("mean_p") - earlier)

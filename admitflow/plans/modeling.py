@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from admitflow.operators import metrics, training
 from admitflow.operators.layout import spread, zoned_timestamps
+from admitflow.operators.requests import split_valid, weekly_scores
 from admitflow.operators.scoring import score_table
 from admitflow.operators.summaries import distinct_values
 from admitflow.functions.features import silver_features
@@ -186,6 +187,13 @@ def predict_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoned_timestamps(scored)
 
 
+def score_shift_by_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly distribution of the saved model's scores over all valid requests, to see drift."""
+    model = saved_model(spark, data_dir)
+    valid, _ = split_valid(spread(score_requests(spark, data_dir)))
+    return weekly_scores(training.class1_probability(model, valid, out="p"), "p")
+
+
 def programme_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out calibration per programme: rows, mean predicted probability,
     observed success rate and their gap, to spot programmes where the
