@@ -20,7 +20,10 @@ def normalize_text(value: str | None) -> str | None:
     """
     if value is None:
         return None
-    text = _SPACES.sub(" ", value.strip(" ")).lower()
+    return without_accents(_SPACES.sub(" ", value.strip(" ")).lower())
+
+
+def without_accents(text: str) -> str:
     decomposed = unicodedata.normalize("NFD", text)
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
@@ -29,3 +32,9 @@ def normalize_text(value: str | None) -> str | None:
 def normalize_text_udf(values: pd.Series) -> pd.Series:
     """Vectorized `normalize_text` over an Arrow batch."""
     return values.map(normalize_text, na_action="ignore")
+
+
+@F.pandas_udf(T.StringType())
+def name_key_udf(names: pd.Series) -> pd.Series:
+    """What spellings of a name share: no case, accents or odd spacing; null if nothing is left."""
+    return names.map(lambda name: without_accents(" ".join(name.split()).lower()) or None, na_action="ignore")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admitflow.functions.text import normalize_text, normalize_text_udf
+from admitflow.functions.text import name_key_udf, normalize_text, normalize_text_udf
 from admitflow.presets import BRONZE_COLUMNS, DEFAULT_NORMALIZATION, KEY, NAME, TextNormalization
 
 
@@ -168,3 +168,30 @@ def unencoded_values(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def unknown_id_matches(
+    df: DataFrame,
+    shown: Sequence[str],
+    key: str = KEY,
+    name: str = NAME,
+    placeholder: int = 99999999,
+) -> DataFrame:
+    """Rows without a real id, with the known id whose records carry the same name.
+
+    `candidates` counts the distinct known ids of that name; `matched_dni` is set
+    when there is exactly one. Every row without an id comes back once, also those
+    without a name, which match nothing.
+    """
+    keyed = df.select(*shown, name_key_udf(name).alias("_name"))
+    is_known = F.col(key).isNotNull() & (F.col(key) != placeholder)
+    known = keyed.filter(is_known & F.col("_name").isNotNull()).select("_name", key).distinct()
+    by_name = known.groupBy("_name").agg(F.count(key).alias("candidates"), F.min(key).alias("_only"))
+    # Rows without a name are spread by their values, so they don't meet in one task.
+    nameless = F.concat(F.lit("\n"), F.xxhash64(*shown).cast("string"))
+    unknown = keyed.filter(~is_known).withColumn("_name", F.coalesce("_name", nameless))
+    return unknown.join(by_name, "_name", "left").select(
+        *shown,
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("_only")).alias("matched_dni"),
+    )

@@ -282,6 +282,12 @@ def duplicate_dni_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(applicants(spark, data_dir))
 
 
+def unknown_id_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applicant records without a real id, beside the known applicant of the same name."""
+    shown = ["dni", "nombre", "edad", "provincia", "programa_elegido", "ano_ingreso"]
+    return quality.unknown_id_matches(applicants(spark, data_dir), shown)
+
+
 def unencoded_values_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unencoded_values(applicants(spark, data_dir))
 
