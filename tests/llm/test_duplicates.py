@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+
 from admitflow.llm.components import components
 from admitflow.llm.decontamination import benchmark_overlaps
 from admitflow.llm.line_dedup import remove_repeated_passages
-from admitflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from admitflow.llm.near_duplicates import bucket_keys, draw_samples, drop_near_duplicates, near_duplicate_classes
 
 
 def prose(seed, words):
@@ -71,3 +73,11 @@ def test_passages_that_begin_inside_a_sentence_are_cut(spark):
     kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
     assert kept[0].text == rows[0][1] and kept[1].removed_words >= 40
     assert kept[1].text.startswith("Another start of it, ") and kept[1].text.endswith("then another end.")
+
+
+def test_long_unrelated_texts_share_no_bucket():
+    rng = np.random.default_rng(5)
+    starts, weight = np.array([0]), np.ones(100_000)
+    texts = [rng.integers(0, 1 << 63, len(weight), dtype=np.uint64) * np.uint64(2) for _ in range(5)]
+    keys = np.concatenate([bucket_keys(draw_samples(text, weight, starts, 80), 20, 4)[0] for text in texts])
+    assert len(np.unique(keys)) == keys.size
