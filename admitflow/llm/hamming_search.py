@@ -36,7 +36,7 @@ def distance(first: str, second: str, segments: int) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def least_rows(df: DataFrame, by: str, order: list, count: int) -> DataFrame:
+def least_rows(df: DataFrame, by: str | list, order: list, count: int) -> DataFrame:
     """The first `count` rows of each group; Spark cuts groups before it shuffles them."""
     place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     return df.withColumn("place", place).filter(F.col("place") <= count)
@@ -51,14 +51,18 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, segments: int) ->
 
     `rows` and `queries` have `id` and `code` (see sign_code). Returns query_id,
     neighbour_id, distance and rank; a row is not its own neighbour. Rows with a null
-    id or code are neither searched nor found; of repeated ids each row counts.
+    id or code are neither searched nor found. Rows with equal id and code count
+    once; an id with several codes is searched and found by each of them.
     With fewer than k other rows all are returned.
     """
-    rows = stored(rows.filter("id IS NOT NULL AND code IS NOT NULL"), "codes")
-    queries = stored(queries.filter("id IS NOT NULL AND code IS NOT NULL"), "query-codes")
-    # One more than k, for a query finds itself. No code needs more ids than that.
-    wanted = min(k + 1, rows.count())
-    ids = least_rows(rows, "code", ["id"], k + 1).select("code", "id")
+    rows = stored(rows.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct(), "codes")
+    queries = queries.filter("id IS NOT NULL AND code IS NOT NULL").select("id", "code").distinct()
+    queries = stored(queries, "query-codes")
+    # More than k, for a query finds all codes of its own id. No code needs more ids than that.
+    own_codes = rows.join(queries.select("id"), "id", "left_semi").groupBy("id").count()
+    most = k + (own_codes.agg(F.max("count")).first()[0] or 0)
+    wanted = min(most, rows.count())
+    ids = least_rows(rows, "code", ["id"], most).select("code", "id")
     sizes = ids.groupBy("code").agg(F.min("id").alias("first_id"), F.count("id").alias("ids"))
     index = stored(segment_rows(sizes.withColumnRenamed("code", "found"), "found"), "code-index")
     open_codes = queries.select(F.col("code").alias("query")).distinct()
@@ -77,7 +81,7 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, segments: int) ->
             .distinct()
         )
         hits = hits if best is None else hits.union(best).distinct()
-        best = stored(least_rows(hits, "query", ["distance", "first_id"], k + 1).drop("place"), "nearest")
+        best = stored(least_rows(hits, "query", ["distance", "first_id"], most).drop("place"), "nearest")
         covered = segments * (radius + 1)
         sure = best.filter(F.col("distance") < covered).groupBy("query").agg(F.sum("ids").alias("sure"))
         done = sure.filter(F.col("sure") >= wanted).select("query")
@@ -90,10 +94,10 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int, segments: int) ->
     for more in finished[1:]:
         nearest = nearest.union(more)
     neighbours = nearest.join(ids.withColumnRenamed("code", "found"), "found").select("query", "id", "distance")
-    neighbours = least_rows(neighbours, "query", ["distance", "id"], k + 1)
+    neighbours = least_rows(neighbours, "query", ["distance", "id"], most)
     own = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"))
     found = own.join(neighbours, "query").filter("id != query_id")
-    return least_rows(found, "query_id", ["distance", "id"], k).select(
+    return least_rows(found, ["query_id", "query"], ["distance", "id"], k).select(
         "query_id", F.col("id").alias("neighbour_id"), F.col("distance").cast("int").alias("distance"), F.col("place").alias("rank")
     )
 

@@ -37,6 +37,13 @@ def test_nearest_codes_match_brute_force(spark):
             assert sorted((r.distance, r.neighbour_id) for r in found if r.query_id == query) == ranked[:4]
 
 
+def test_repeated_rows_have_whole_neighbours(spark):
+    codes = [(0, [5])] * 12 + [(i, [i]) for i in range(1, 9)] + [(9, [5]), (9, [5])]
+    rows = spark.createDataFrame(codes, "id long, code array<int>")
+    found = nearest_codes(rows, rows.filter("id = 0"), 4, 1).collect()
+    assert sorted((r.distance, r.neighbour_id) for r in found) == [(0, 5), (0, 9), (1, 1), (1, 4)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/é x", "<p>ñ</p>"), (2, None, "<p>ñ</p>"), (3, "http://b", None), (4, "http://c\r\nX: y", ""), (None, "u", "z")]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
