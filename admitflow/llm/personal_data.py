@@ -56,6 +56,11 @@ SAID_ADDRESS = re.compile(
     rf"[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+",
     re.IGNORECASE,
 )
+# What every said address holds from its "at" on; quicker to look for.
+SAID_DOMAIN = re.compile(
+    rf"(?:@|(?<=\s)at(?=\s)|[\[({{<]\s?at\s?[\])}}>])\s{{0,3}}[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-]",
+    re.IGNORECASE,
+)
 SAID_PART = re.compile(rf"(?P<at>{_AT}|\s?@\s?)|(?P<dot>{_DOT})", re.IGNORECASE)
 
 
@@ -106,7 +111,7 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
     """(start, end, replacement) of disguised pieces, in order and without overlap."""
     found = []
     lowered = text.lower()
-    if "dot" in lowered or "@" in text or "(at" in lowered or "[at" in lowered:
+    if SAID_DOMAIN.search(text):
         for said in SAID_ADDRESS.finditer(text):
             found += [
                 (part.start(), part.end(), "@" if part["at"] else ".")
@@ -166,7 +171,7 @@ def text_spans(text: str) -> list[dict]:
     taken = sorted((start, end) for start, _, end in plain)
     found = [(*span, False) for span in plain]
     for start, kind, end in disguised_spans(text):
-        if not any(start < other_end and other < end for other, other_end in taken):
+        if not any(other <= start and end <= other_end for other, other_end in taken):
             found.append((start, kind, end, True))
     return [
         {"kind": KINDS[kind], "start": start, "end": end, "disguised": disguised}

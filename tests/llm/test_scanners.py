@@ -31,6 +31,13 @@ def test_disguises_map_back_to_the_source():
     assert found("We met at noon. The dot was red.") == []
 
 
+def test_every_way_to_write_at_is_found():
+    for said in ("jane {at} example.com", "jane <at> example.com", "jane ( at ) example.com", "jane at example.com"):
+        assert found(f"to {said} now") == [("email", said, True)]
+    # The second letter is Cyrillic.
+    assert ("email", "jаne@example.com", True) in found("to jаne@example.com now")
+
+
 def test_rows_without_text_or_id(spark):
     rows = spark.createDataFrame([(1, None), (None, ""), (1, "a@b.cd"), (1, "a@b.cd")], "doc_id long, text string")
     counts = sorted(len(r.found) for r in find_personal_data(rows).collect())
