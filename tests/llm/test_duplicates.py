@@ -63,7 +63,16 @@ def test_benchmark_items_survive_substitutions(spark):
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "too short")], "item_id long, text string")
     found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), items, block_characters=150)
     overlaps = {r.doc_id: [(o["item"], o.words) for o in r.overlaps] for r in found.collect()}
-    assert overlaps == {1: [("7", 32)], 2: [], 3: [], 4: [("7", 40)]}
+    assert overlaps == {1: [("7", 35)], 2: [], 3: [], 4: [("7", 40)]}
+
+
+def test_items_with_four_in_five_agreeing_words_are_found(spark):
+    item = prose(50, 15)
+    changed = [w if i not in (5, 10) else "other" for i, w in enumerate(item)]
+    rows = spark.createDataFrame([(1, " ".join(prose(51, 30) + changed + prose(52, 30)))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    (found,) = benchmark_overlaps(rows, items).first().overlaps
+    assert (found.start, found["end"], found.words) == (30, 45, 13)
 
 
 def test_passages_that_begin_inside_a_sentence_are_cut(spark):
