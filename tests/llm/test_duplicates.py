@@ -90,3 +90,11 @@ def test_long_unrelated_texts_share_no_bucket():
     texts = [rng.integers(0, 1 << 63, len(weight), dtype=np.uint64) * np.uint64(2) for _ in range(5)]
     keys = np.concatenate([bucket_keys(draw_samples(text, weight, starts, 80), 20, 4)[0] for text in texts])
     assert len(np.unique(keys)) == keys.size
+
+
+def test_pairs_within_a_large_template_group_are_linked(spark):
+    template = prose(40, 200)
+    texts = [[*template, *prose(100 + n, 30)] for n in range(30)]
+    rows = [(n, " ".join(words)) for n, words in enumerate([*texts, *([*words[:-1], "end"] for words in texts)])]
+    classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), bands=4, rows=1)
+    assert sorted((r.doc_id, r.class_id) for r in classes.collect()) == [(n, n % 30) for n in range(60)]
