@@ -6,9 +6,8 @@
   batch id; valid requests are scored with the saved forest and rejected
   ones go to their own folder. Every output is written per micro-batch in
   overwrite mode, so replays after a failure never duplicate output.
-* Hourly counts: a watermark on receipt time and two chained window
-  aggregations ((hour, id), then hour) emit each hour once it is complete;
-  hours still open when the stream stops are counted in batch.
+* Hourly counts: each micro-batch stores its counts per hour and request id;
+  the report sums them, so requests that arrive late correct their hour.
 * Late arrivals: a stateless filter written by the exactly-once file sink.
 """
 
@@ -112,76 +111,49 @@ def scored_requests(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SCORED_SCHEMA + ", batch bigint").parquet(path).drop("batch")
 
 
-def _hourly(events: DataFrame, time_col: str) -> DataFrame:
-    """(hour, id) partial counts, then per-hour sums: both stages aggregate."""
-    per_id = events.groupBy(F.window(time_col, "1 hour").alias("hour"), "request_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(is_valid()).alias("ok")
-    )
-    return per_id.groupBy(F.window(F.window_time("hour"), "1 hour").alias("w")).agg(
-        F.sum("n").cast("bigint").alias("requests"),
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.sum("ok").cast("bigint").alias("valid"),
-        (F.sum("n") - F.sum("ok")).cast("bigint").alias("rejected"),
-    )
-
-
-def _report_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        "requests",
-        "distinct_ids",
-        "valid",
-        "rejected",
-    )
-
-
 def start_hourly_counts(
     spark: SparkSession,
     source: str,
     schema,
     output: str,
     checkpoint: str,
-    lateness: str = "10 minutes",
     max_files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Count requests per hour of receipt, emitting each hour once complete.
+    """Count requests per hour of receipt and request id, however late they arrive.
 
-    A watermark on receipt time closes an hour `lateness` after it ends; the
-    (hour, id) stage and the per-hour stage keep state only for open hours.
+    Each micro-batch writes its own counts to `<output>/batch=<id>` in overwrite
+    mode, so a replayed batch replaces them; `hourly_report` sums them.
     """
-    events = (
-        request_stream(spark, source, schema, max_files_per_trigger)
-        .withColumn("_event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-    )
-    writer = (
-        _report_columns(_hourly(events, "_event_time"))
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")
+        counts = batch.groupBy(hour, "request_id").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(is_valid()).alias("valid")
+        )
+        counts.write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
+
+    stream = request_stream(spark, source, schema, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def hourly_report(spark: SparkSession, source: str, schema, output: str) -> DataFrame:
-    """Hours emitted by the stream, plus the hours still open when it stopped.
-
-    Open hours (after the last emitted one) are counted in batch from the
-    same files with the same aggregation, so the report covers every hour.
-    """
-    columns = "window_start timestamp_ntz, requests bigint, distinct_ids bigint, valid bigint, rejected bigint"
-    emitted = spark.createDataFrame([], columns)
+def hourly_report(spark: SparkSession, output: str) -> DataFrame:
+    """Requests, distinct ids, valid and rejected requests of every hour counted so far."""
+    columns = "window_start timestamp_ntz, request_id string, requests bigint, valid bigint"
+    counts = spark.createDataFrame([], columns)
     if path_exists(spark, output):
-        emitted = spark.read.schema(columns).parquet(output)
-    last = emitted.agg(F.max("window_start")).first()[0]
-    rest = spark.read.schema(schema).parquet(source)
-    if last is not None:
-        rest = rest.filter(F.col("received_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR"))
-    tail = _report_columns(_hourly(rest, "received_at"))
-    return emitted.unionByName(tail)
+        counts = spark.read.schema(columns + ", batch bigint").parquet(output).drop("batch")
+    per_id = counts.groupBy("window_start", "request_id").agg(
+        F.sum("requests").alias("requests"), F.sum("valid").alias("valid")
+    )
+    return per_id.groupBy("window_start").agg(
+        F.sum("requests").alias("requests"),
+        F.count("request_id").alias("distinct_ids"),
+        F.sum("valid").alias("valid"),
+        (F.sum("requests") - F.sum("valid")).alias("rejected"),
+    )
 
 
 def start_late_arrivals(

@@ -118,3 +118,15 @@ def test_scoring_stream_scores_each_id_once(spark, tmp_path):
     rejected = spark.read.parquet(posixpath.join(out, "rejected"))
     assert [r[0] for r in rejected.select("request_id").collect()] == ["d"]
     assert run().count() == 3  # rerun without new files changes nothing
+
+
+def test_hourly_counts_include_late_requests(spark, tmp_path):
+    source, out, ckpt = str(tmp_path / "req"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _requests_file(source, "d1.parquet", [_request("a", 0), _request("b", 1)], 1_780_000_000)
+    _requests_file(source, "d2.parquet", [_request("c", 300)], 1_780_000_100)
+    _requests_file(source, "d3.parquet", [_request("d", 600)], 1_780_000_200)
+    _requests_file(source, "d4.parquet", [_request("a", 2), _request("e", 3, grade=1.5)], 1_780_000_300)
+    schema = spark.read.parquet(source).schema
+    request_stream.start_hourly_counts(spark, source, schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    hours = request_stream.hourly_report(spark, out).orderBy("window_start").collect()
+    assert [tuple(hour)[1:] for hour in hours] == [(4, 3, 3, 1), (1, 1, 1, 0), (1, 1, 1, 0)]
