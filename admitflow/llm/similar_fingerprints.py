@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from admitflow.llm.common import stored
+from admitflow.llm.common import input_blocks, stored
 from admitflow.llm.components import components
 from admitflow.sources.tables import read_table
 
@@ -134,7 +134,9 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = stored(docs.select(F.col(id_column).alias("id"), fingerprints(F.col(text_column)).alias("fingerprint")), "fingerprints")
     first = rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    roots = components(linked_fingerprints(first.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
+    # Each value becomes 129 rows, so few values must not share a task.
+    values = first.select("fingerprint").repartition(input_blocks(rows))
+    roots = components(linked_fingerprints(values)).withColumnRenamed("node", "fingerprint")
     first = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
     known = first.join(least, "root").select("fingerprint", "component_id")
