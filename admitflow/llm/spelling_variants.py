@@ -110,7 +110,7 @@ def near_words(words: DataFrame, words_a_task: int = WORDS_A_TASK) -> DataFrame:
             F.lit(None).cast("double").alias("form_n"),
             F.pmod(F.xxhash64("shared", "part"), F.lit(tasks)).alias("task"),
         )
-        near = dealt.groupBy("task").applyInPandas(_near_words(backwards), "word string, n long, n_near long, form string, form_n double")
+        near = dealt.repartition(tasks, "task").groupBy("task").applyInPandas(_near_words(backwards), "word string, n long, n_near long, form string, form_n double")
         found = near if found is None else found.union(near)
     best = F.min(F.when(F.col("form").isNotNull(), F.struct((-F.col("form_n")).cast("long").alias("less"), "form")))
     return found.groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best")).select(
