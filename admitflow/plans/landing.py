@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.functions.features import gold_features, silver_features
+from admitflow.operators.history import extend_history
 from admitflow.operators.layout import spread, zoned_timestamps
 from admitflow.presets import (
     BRONZE_COLUMNS,
@@ -26,8 +27,9 @@ from admitflow.presets import (
     SILVER_TABLE,
 )
 from admitflow.sources import landing
-from admitflow.sources.tables import layer_path, read_table, save_layer, scan_layer
-from admitflow.workspace import shared_root
+from admitflow.sources.keyed import KeyedStore, commit, read_store, touched_partitions
+from admitflow.sources.tables import read_table, save_layer, scan_layer, table_location
+from admitflow.workspace import written
 
 log = logging.getLogger(__name__)
 
@@ -127,54 +129,91 @@ def lineage_columns(
     )
 
 
-MERGE_STATE_TABLE = "gold.ml_features_by_dni"
-MERGED_FILES_TABLE = "gold.merged_files"
+GOLD_BY_ID = "gold.ml_features_by_dni"
+HISTORY = "bronze.applicant_history"
 _ORIGIN = ["_landed_at", "_file_name", "_line_no"]
+_FILES = "file_name string, landed_at timestamp_ntz"
+
+
+def _pending_files(spark: SparkSession, root: str, store: KeyedStore) -> tuple[DataFrame, list[str]]:
+    """The files under `root` that the store doesn't hold yet, and their paths.
+
+    Merged files are neither read nor parsed again.
+    """
+    merged = read_store(spark, store, _FILES, "files").select("file_name")
+    pending = written(landing.landing_file_list(spark, root).join(merged, "file_name", "left_anti"), "pending-files")
+    return pending.select("file_name", "landed_at"), [r.path for r in pending.select("path").collect()]
+
+
+def _good_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    parsed = landing.parse_landing_lines(spread(landing.read_landing_lines(spark, root, paths)))
+    return landing.good_rows(parsed, origin=("landed_at", "file_name", "line_no"))
 
 
 def gold_upsert(spark: SparkSession, root: str, location: str) -> DataFrame:
     """Merge landing files into a gold table keyed by applicant id.
 
-    Files not yet merged (per the merged-files table) are merged in arrival
-    order: for each id the row from its last line in the last file holding it
-    wins, and rows without an id are appended. Merging all pending files at
-    once with that ordering equals merging them one by one. The id step is a
-    partial-aggregating `max_by`, so a hot id never gathers in one task.
-    Re-merging a file changes nothing; the merged-file list is the checkpoint.
+    Files not yet merged are merged in arrival order: for each id the row from its last
+    line in the last file holding it wins, and rows without an id are appended. Merging
+    all pending files at once with that ordering equals merging them one by one. The id
+    step is a partial-aggregating `max_by`, so a hot id never gathers in one task. Only
+    the partitions that hold an incoming id are read and written. The rows and the list
+    of merged files change together, so merging a file again changes nothing, and a merge
+    that stops halfway is done again by the next.
     """
-    shared_root(spark)
-    parsed = parsed_landing(spark, root)
-    good = landing.good_rows(parsed, origin=("landed_at", "file_name", "line_no"))
-    have_state = layer_path(spark, MERGE_STATE_TABLE, location) is not None
-    if have_state:
-        merged_files = scan_layer(spark, MERGED_FILES_TABLE, location).select("file_name")
-        good = good.join(merged_files, "file_name", "left_anti")
-    incoming = silver_features(good).select(
-        *DEFAULT_SPEC.gold_ids,
-        *DEFAULT_SPEC.features,
-        F.col("landed_at").alias("_landed_at"),
-        F.col("file_name").alias("_file_name"),
-        F.col("line_no").alias("_line_no"),
+    store = KeyedStore(table_location(location, GOLD_BY_ID), KEY)
+    files, paths = _pending_files(spark, root, store)
+    spec = [*DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features]
+    incoming = silver_features(_good_lines(spark, root, paths) if paths else _no_good_lines(spark)).select(
+        *spec, *[F.col(c.removeprefix("_")).alias(c) for c in _ORIGIN]
     )
-    if have_state:
-        incoming = scan_layer(spark, MERGE_STATE_TABLE, location).unionByName(incoming)
-    gold_cols = [c for c in incoming.columns if c not in _ORIGIN]
-    keyed = incoming.filter(F.col(KEY).isNotNull())
-    latest = keyed.groupBy(KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in incoming.columns]), F.struct(*_ORIGIN)).alias("_r")
-    ).select("_r.*")
-    unkeyed = incoming.filter(F.col(KEY).isNull()).dropDuplicates(["_file_name", "_line_no"])
-    state = latest.unionByName(unkeyed).checkpoint()
-    files = good.select("file_name", "landed_at").distinct()
-    if have_state:
-        files = files.unionByName(scan_layer(spark, MERGED_FILES_TABLE, location))
-    files = files.checkpoint()
-    # The list follows the rows: a run that ends between them merges the files again,
-    # which changes nothing.
-    save_layer(spark, state, MERGE_STATE_TABLE, location)
-    save_layer(spark, files, MERGED_FILES_TABLE, location)
-    return scan_layer(spark, MERGE_STATE_TABLE, location).select(*gold_cols)
-
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in incoming.schema)
+    if paths:
+        incoming = written(incoming, "incoming-gold")
+        keyed = incoming.filter(F.col(KEY).isNotNull())
+        touched = touched_partitions(store, keyed)
+        rows = read_store(spark, store, schema, parts=touched).unionByName(keyed)
+        latest = rows.groupBy(KEY).agg(F.max_by(F.struct(*incoming.columns), F.struct(*_ORIGIN)).alias("_r"))
+        commit(store, latest.select("_r.*"), touched, {"without_id": incoming.filter(F.col(KEY).isNull()), "files": files})
+    merged = read_store(spark, store, schema).unionByName(read_store(spark, store, schema, "without_id"))
+    return merged.select(*spec)
+
+
+def _no_good_lines(spark: SparkSession) -> DataFrame:
+    columns = ", ".join(f"{name} {kind}" for name, kind in BRONZE_COLUMNS)
+    return spark.createDataFrame([], f"{_FILES}, line_no int, {columns}")
+
+
+def applicant_history(spark: SparkSession, root: str, location: str) -> DataFrame:
+    """Every version of every applicant's record, with the time in which it was valid.
+
+    Files count in order of arrival, and within a file an id's last line. A version starts
+    with the first file that changes any value. New files extend the stored history: only
+    the last versions of the ids they hold are read and written, closed versions never
+    again. A file that turns up with an earlier time than one already merged counts as
+    arrived with the newest merged one. Lines without an id have no history.
+    """
+    store = KeyedStore(table_location(location, HISTORY), KEY)
+    files, paths = _pending_files(spark, root, store)
+    values = [(name, kind) for name, kind in BRONZE_COLUMNS if name != KEY]
+    record = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in values) + ">"
+    schema = f"{KEY} bigint, record {record}, valid_from timestamp_ntz, file_name string, version int, valid_to timestamp_ntz"
+    if paths:
+        newest = read_store(spark, store, _FILES, "files").agg(F.max("landed_at").alias("t")).first()["t"]
+        lines = _good_lines(spark, root, paths).filter(F.col(KEY).isNotNull())
+        states = lines.groupBy(KEY, "file_name").agg(
+            F.max_by(F.struct(*[name for name, _ in values]), "line_no").alias("record"),
+            F.greatest(F.max("landed_at"), F.lit(newest).cast("timestamp_ntz")).alias("valid_from"),
+        )
+        states = written(states, "applicant-states")
+        touched = touched_partitions(store, states)
+        last = read_store(spark, store, schema, parts=touched)
+        versions = written(extend_history(states, last, KEY), "applicant-versions")
+        unchanged = last.join(states.select(KEY).distinct(), KEY, "left_anti")
+        ended = F.col("valid_to").isNotNull()
+        commit(store, versions.filter(~ended).unionByName(unchanged), touched, {"closed": versions.filter(ended), "files": files})
+    history = read_store(spark, store, schema).unionByName(read_store(spark, store, schema, "closed"))
+    return zoned_timestamps(history.select(KEY, "version", "record.*", "valid_from", "valid_to", "file_name"))
 
 
 def _landing_lines_sql() -> str:

@@ -1,7 +1,7 @@
 """Landing files: comma-separated applicant files as they arrive.
 
-Files are read whole (one row per file, so line numbers are exact), split into
-lines, and every line is classified and typed with built-in expressions:
+Files are read line by line, large ones in several splits, and every line is
+numbered within its file, classified and typed with built-in expressions:
 
 * line 1 is the header (a leading byte-order mark is ignored),
 * a trailing carriage return is dropped and empty lines are skipped,
@@ -12,19 +12,19 @@ lines, and every line is classified and typed with built-in expressions:
 
 Typing is strict: integers are an optional minus and digits, decimals use a
 dot, booleans are true or false in any case.
-
-Reading whole files keeps line numbers exact but makes each file one value in
-one task, so this suits delivery-sized files (thousands of lines); the
-parsing itself is spread over all tasks line by line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from admitflow.operators.layout import computed_columns
 from admitflow.presets import BRONZE_COLUMNS
+from admitflow.workspace import written
 
 # Commas followed by an even number of quotes up to the end of the line are
 # outside quotes (valid once the line's quote count is known to be even).
@@ -39,49 +39,93 @@ _TYPE_PATTERNS = {
 }
 
 
-def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per physical line of every file under `root`.
+def landing_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Lines of text files with the file and the split each comes from.
 
-    Columns: file_name (path relative to `root`), source_file (full path),
-    landed_at (the file's modification time, i.e. its arrival), line_no
-    (1-based) and line (as stored, carriage return included).
+    Works for batch and stream readers. Large files are read in several splits.
     """
-    prefix = root.rstrip("/") + "/"
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(root, wholetext=True)
+    meta = "_metadata."
+    return (
+        reader.format("text")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .load(paths)
         .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            "value",
+            F.col(meta + "file_path").alias("source_file"),
+            F.col(meta + "file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            F.col(meta + "file_size").alias("file_size"),
+            F.col(meta + "file_block_start").alias("block_start"),
+            F.col("value").alias("line"),
         )
     )
-    return lines_of_files(files, prefix)
 
 
-def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
-    """Split whole-file rows (source_file, landed_at, value) into numbered lines."""
+def numbered_lines(text: DataFrame, root: str) -> DataFrame:
+    """Give the lines of `landing_text` their number within their file.
+
+    A first pass counts the lines of each split; a line's number is its place within the
+    split plus the lines of the file's earlier splits. Both passes read the same files in
+    the same splits, so places agree. Columns: file_name (path relative to `root`),
+    source_file (full path), landed_at, line_no (1-based) and line (as stored, carriage
+    return included). A line feed at the end of a file is followed by an empty line.
+    """
+    placed = text.withColumn("_place", F.monotonically_increasing_id())
+    splits = placed.groupBy("source_file", "block_start").agg(
+        F.min("_place").alias("_first"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.octet_length("line") + 1).alias("_bytes"),
+        F.max("landed_at").alias("landed_at"),
+        F.max("file_size").alias("file_size"),
+    )
+    earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    splits = written(splits.withColumn("_shift", before - F.col("_first") + 1), "landing-splits")
+    lines = placed.join(splits.select("source_file", "block_start", "_shift"), ["source_file", "block_start"]).select(
+        "source_file", "landed_at", (F.col("_place") + F.col("_shift")).alias("line_no"), "line"
+    )
+    files = splits.groupBy("source_file").agg(
+        F.max("landed_at").alias("landed_at"),
+        (F.sum("_lines") + 1).alias("line_no"),
+        (F.max("file_size") - F.sum("_bytes")).alias("_unread"),
+    )
+    # Readers drop a byte-order mark, which has three bytes.
+    closed = files.filter(F.col("_unread").isin(0, 3)).select("source_file", "landed_at", "line_no", F.lit("").alias("line"))
     # Spark gives paths percent-encoded; a plain "+" stands for itself in them.
     decoded = F.url_decode(F.replace(F.col("source_file"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"^file:(//)?", "")
-    plain_prefix = prefix.replace("file://", "").replace("file:", "")
-    relative = F.when(
-        path.startswith(plain_prefix), F.substring(path, len(plain_prefix) + 1, 1 << 30)
-    ).otherwise(path)
-    return files.select(
-        relative.alias("file_name"),
+    return lines.unionByName(closed).select(
+        relative_name(decoded, root).alias("file_name"),
         decoded.alias("source_file"),
-        F.col("landed_at"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
-    ).select(
-        "file_name",
-        "source_file",
         "landed_at",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.col("line_no").cast("int").alias("line_no"),
         "line",
     )
 
 
+def relative_name(path: Column, root: str) -> Column:
+    """A file's path below `root`; the whole path for files elsewhere."""
+    prefix = re.sub(r"^file:(//)?", "", root.rstrip("/") + "/")
+    plain = F.regexp_replace(path, r"^file:(//)?", "")
+    return F.when(plain.startswith(prefix), F.substring(plain, len(prefix) + 1, 1 << 30)).otherwise(plain)
+
+
+def read_landing_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """One row per physical line of every file under `root`, or of the files `paths` only.
+
+    See `numbered_lines` for the columns.
+    """
+    if paths is None:
+        return numbered_lines(landing_text(spark.read, root), root)
+    # In a path, these characters would stand for other names.
+    exact = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
+    return numbered_lines(landing_text(spark.read, exact), root)
+
+
+def landing_file_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under `root` (path, file_name, landed_at), without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.select("path", relative_name(F.col("path"), root).alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+
+
 def _unquote(field: Column) -> Column:
     """Field value: outer quotes removed and doubled quotes undone; empty is null."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

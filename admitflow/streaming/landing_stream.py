@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from admitflow.functions.features import bronze_to_gold
 from admitflow.presets import BRONZE_COLUMNS, DEFAULT_SPEC
 from admitflow.workspace import path_exists
-from admitflow.sources.landing import good_rows, lines_of_files, malformed_rows, parse_landing_lines
+from admitflow.sources.landing import good_rows, landing_text, malformed_rows, numbered_lines, parse_landing_lines
 
 #: Files are read however old they are. The stream remembers every file it has
 #: read, so move files that were read long ago to another folder.
@@ -33,21 +33,13 @@ GOLD_SCHEMA = (
 
 
 def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Whole landing files as a stream: (source_file, landed_at, value)."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+    """Lines of landing files as a stream, oldest files first."""
+    reader = (
+        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", False)
         .option("maxFileAge", ANY_AGE)
-        .load(root)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            "value",
-        )
     )
+    return landing_text(reader, root)
 
 
 def start_incremental_gold(
@@ -60,11 +52,10 @@ def start_incremental_gold(
 ) -> StreamingQuery:
     """Start the stream; gold rows land under `<output>/gold`, malformed lines
     under `<output>/quarantine`."""
-    prefix = root.rstrip("/") + "/"
     names = [name for name, _ in BRONZE_COLUMNS]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_landing_lines(lines_of_files(batch, prefix)).persist()
+        parsed = parse_landing_lines(numbered_lines(batch, root)).persist()
         try:
             gold = bronze_to_gold(good_rows(parsed).select(*names), DEFAULT_SPEC)
             gold.write.mode("overwrite").parquet(posixpath.join(output, "gold", f"batch={batch_id}"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,3 +53,16 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write a job's intermediate rows to a new shared folder and read them back.
+
+    Later steps read files that outlive any executor, and Spark knows their size, so it
+    broadcasts them only if they are small. The folder stays until the operator of the
+    shared root removes it.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(shared_root(spark), "admitflow", "steps", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
