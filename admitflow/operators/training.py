@@ -199,11 +199,3 @@ def class1_probability(
     scored = renamed.transform(staged)
     p = F.coalesce(F.get(vector_to_array(F.col("_prob")), 1), F.lit(0.0))
     return scored.select(*cols, p.alias(out))
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from admitflow.functions.features import silver_features
 from admitflow.plans.layers import applicants, gold_rows
 from admitflow.plans.requests import score_requests
 from admitflow.presets import DEFAULT_FOREST, DEFAULT_SPEC, ENTRY_YEAR, LABEL, PROGRAMME, ForestParams
-from admitflow.workspace import folder_names, job_folder, path_exists
+from admitflow.sources.models import current_release, load_release, release_model
+from admitflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +44,12 @@ def split_rows(spark: SparkSession, data_dir: str, params: ForestParams = DEFAUL
     entry year (for per-cohort evaluation) and its source position, which the
     fit uses to spread identical copies.
     """
-    raw = training.with_source_position(applicants(spark, data_dir))
-    gold = silver_features(raw).select(
+    return labelled_split(training.with_source_position(applicants(spark, data_dir)), params)
+
+
+def labelled_split(bronze: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
+    """The rows of `split_rows`, from bronze rows with their source position."""
+    gold = silver_features(bronze).select(
         *DEFAULT_SPEC.gold_ids, *DEFAULT_SPEC.features, ENTRY_YEAR, *training.SOURCE_POSITION
     )
     rows = training.training_rows(spread(gold), params)
@@ -62,51 +68,42 @@ def fitted_model(
     return _FITTED[key]
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The model stored by the training job, training it first when absent."""
-    path = posixpath.join(model_folder(spark, data_dir), "model")
-    # The forest is the last part of the model to be written.
-    stages = folder_names(spark, posixpath.join(path, "stages"))
-    if not any(path_exists(spark, posixpath.join(path, "stages", s, "treesMetadata/_SUCCESS")) for s in stages):
+def saved_release(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the training job's current model, training it first when absent."""
+    folder = posixpath.join(model_folder(spark, data_dir), "releases")
+    if current_release(spark, folder) is None:
         train_admission_model_job(spark, data_dir)
-    return training.load_model(path)
+    return current_release(spark, folder)
 
 
-def save_programmes(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Store the distinct programmes of the whole gold table beside the model."""
-    path = posixpath.join(folder, "programmes")
-    distinct_values(gold_rows(spark, data_dir), PROGRAMME).write.mode("overwrite").parquet(path)
-    return path
+def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The current model of the training job, training it first when absent."""
+    return load_release(spark, saved_release(spark, data_dir))[0]
+
+
+def programmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct programmes of the whole gold table."""
+    return distinct_values(gold_rows(spark, data_dir), PROGRAMME)
 
 
 def train_admission_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole training job: split, fit, held-out AUC, importances, save."""
+    """Whole training job: split, fit, held-out AUC, importances, release."""
     params = DEFAULT_FOREST
-    folder = model_folder(spark, data_dir)
-    split = split_rows(spark, data_dir, params)
-    model = fitted_model(spark, data_dir, params)
-    model_path = posixpath.join(folder, "model")
-    training.save_model(model, model_path)
-    save_programmes(spark, data_dir, folder)
-    training.importances(model, params).write.mode("overwrite").parquet(
-        posixpath.join(folder, "importances")
-    )
-    test = split.filter(F.col("split") == "test")
-    scored = training.class1_probability(model, test, out="p", params=params)
-    auc = metrics.overall_auc(scored, "p", LABEL).first()["auc"]
+    split = split_rows(spark, data_dir, params).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fitted_model(spark, data_dir, params)
+        test = split.filter(F.col("split") == "test")
+        auc = metrics.overall_auc(training.class1_probability(model, test, out="p", params=params), "p", LABEL).first()["auc"]
+        sides = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    finally:
+        split.unpersist()
     log.warning("held-out AUC: %s", "n/a" if auc is None else f"{auc:.3f}")
     print(f"AUC: {'n/a' if auc is None else format(auc, '.3f')}")
-    counts = split.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-    )
-    return counts.select(
-        "train_rows",
-        "test_rows",
-        F.lit(params.num_trees).alias("trees"),
-        F.lit(params.max_depth).alias("max_depth"),
-        F.lit(auc).cast("double").alias("auc"),
-    )
+    tables = {"programmes": programmes(spark, data_dir), "importances": training.importances(model, params)}
+    train_rows, test_rows = sides.get("train", 0), sides.get("test", 0)
+    release_model(spark, model, posixpath.join(model_folder(spark, data_dir), "releases"), tables, train_rows, test_rows, auc)
+    summary = [(train_rows, test_rows, params.num_trees, params.max_depth, auc)]
+    return spark.createDataFrame(summary, "train_rows bigint, test_rows bigint, trees int, max_depth int, auc double")
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +145,8 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted model and programme list, load it back, score with both."""
     folder = job_folder(spark, data_dir, "roundtrip")
     model = fitted_model(spark, data_dir)
-    path = posixpath.join(folder, "model")
-    training.save_model(model, path)
-    save_programmes(spark, data_dir, folder)
-    loaded = training.load_model(path)
+    path = release_model(spark, model, folder, {"programmes": programmes(spark, data_dir)}, 0, 0, None)
+    loaded, _ = load_release(spark, path)
     gold = gold_rows(spark, data_dir)
     complete = gold.filter(training.complete_features(DEFAULT_FOREST.features))
     once = training.class1_probability(model, complete, out="probability_saved")
@@ -161,7 +156,8 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_programmes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct programmes over all gold rows, stored beside the model."""
-    path = save_programmes(spark, data_dir, model_folder(spark, data_dir))
+    path = posixpath.join(model_folder(spark, data_dir), "programmes")
+    programmes(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

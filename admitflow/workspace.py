@@ -55,7 +55,7 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+def written(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a job's intermediate rows to a new shared folder and read them back.
 
     Later steps read files that outlive any executor, and Spark knows their size, so it
@@ -64,5 +64,5 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = posixpath.join(shared_root(spark), "admitflow", "steps", f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
