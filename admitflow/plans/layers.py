@@ -19,15 +19,23 @@ from admitflow.functions.features import (
     grade_scale,
     silver_features,
 )
+from admitflow.operators.cleaning import clean_records, spelling_key
 from admitflow.operators.summaries import layer_counts
 from admitflow.presets import (
+    BRONZE_COLUMNS,
     BRONZE_TABLE,
+    DEFAULT_NORMALIZATION,
     DEFAULT_SPEC,
     GOLD_TABLE,
+    GRADE,
+    KEY,
+    MODALITY,
     PROGRAMME,
+    PROVINCE,
     SILVER_TABLE,
+    TRACK,
 )
-from admitflow.sources.tables import layer_path, read_table, save_layer, save_partitioned, scan_layer
+from admitflow.sources.tables import change_layer_format, layer_path, read_table, save_layer, save_partitioned, scan_layer
 from admitflow.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -183,3 +191,62 @@ def layer_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     save_layer(spark, gold_features(silver), GOLD_TABLE, location)
     gold = scan_layer(spark, GOLD_TABLE, location)
     return layer_counts([("bronze", bronze), ("silver", silver), ("gold", gold)])
+
+
+# Category columns and the values that features look for.
+CATEGORIES = {column: () for column in (TRACK, PROVINCE, MODALITY, PROGRAMME)} | dict(DEFAULT_NORMALIZATION.listed)
+CLEANED_TABLE = "silver.admissions_tidied"
+SET_ASIDE_TABLE = "silver.admissions_without_id_or_grade"
+
+
+def clean_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver layer from cleaned records, so that each flag finds all its rows.
+
+    Text is tidied, each category has one spelling, and exact repeats go. Records without
+    an id or a grade are stored in a table of their own.
+    """
+    location = layer_location(spark, data_dir)
+    text = [name for name, kind in BRONZE_COLUMNS if kind == "string"]
+    clean, aside, repeats = clean_records(applicants(spark, data_dir), text, CATEGORIES, (KEY, GRADE))
+    log.warning("repeated records removed: %d", repeats)
+    save_layer(spark, aside, SET_ASIDE_TABLE, location)
+    save_layer(spark, silver_features(clean), CLEANED_TABLE, location)
+    return scan_layer(spark, CLEANED_TABLE, location)
+
+
+def layer_format_change_job(spark: SparkSession, data_dir: str, fmt: str = "orc") -> DataFrame:
+    """Store the three layers, move them to another format, and read silver by its name."""
+    location = job_folder(spark, data_dir, "reformatted")
+    bronze = applicants(spark, data_dir)
+    silver = silver_features(bronze)
+    tables = {BRONZE_TABLE: bronze, SILVER_TABLE: silver, GOLD_TABLE: gold_features(silver)}
+    for table, rows in tables.items():
+        save_layer(spark, rows, table, location)
+    change_layer_format(spark, list(tables), location, fmt)
+    return scan_layer(spark, SILVER_TABLE, location)
+
+
+# Reference SQL: silver features of cleaned applicants. White space is Unicode's.
+_TEXT = ("nombre", TRACK, PROVINCE, MODALITY, PROGRAMME)
+_SPACE = "[\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+"
+
+
+def _cleaned_silver_sql() -> str:
+    tidy = ", ".join(f"nullif(trim(regexp_replace(nfc_normalize({c}), '{_SPACE}', ' ', 'g'), ' '), '') AS {c}" for c in _TEXT)
+    votes, joins, chosen = [], [], []
+    for column, listed in CATEGORIES.items():
+        names = " ".join(f"WHEN '{strip}' THEN '{name}'" for name in listed for strip in [spelling_key(name)])
+        key = f"strip_accents(lower({column}))"
+        usual = f"CASE {key} {names} ELSE arg_min({column}, (-n, {column})) END" if names else f"arg_min({column}, (-n, {column}))"
+        votes.append(f"{column}_votes AS (SELECT {key} AS k, {usual} AS v FROM (SELECT {column}, count(*) AS n FROM tidy GROUP BY 1) GROUP BY 1)")
+        joins.append(f"LEFT JOIN {column}_votes ON {column}_votes.k = strip_accents(lower(tidy.{column}))")
+        chosen.append(f"{column}_votes.v AS {column}")
+    return f"""
+WITH tidy AS (SELECT * REPLACE ({tidy}) FROM applicants), {", ".join(votes)},
+clean AS (SELECT DISTINCT tidy.* REPLACE ({", ".join(chosen)}) FROM tidy {" ".join(joins)}
+  WHERE dni IS NOT NULL AND nota_acceso IS NOT NULL)
+SELECT *, {FEATURE_EXPRESSIONS_SQL} FROM clean
+"""
+
+
+CLEANED_SILVER_SQL = _cleaned_silver_sql()

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from admitflow.workspace import folder_names, path_exists
 
 
+# Part of the name of versions that several tables changed to together.
+JOINT = "-joint-"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table `name` stored as `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
@@ -42,14 +46,23 @@ def _register(spark: SparkSession, table: str, path: str) -> None:
 
 
 def layer_path(spark: SparkSession, table: str, location: str) -> str | None:
-    """The newest complete version of the table under `location`, if there is one."""
+    """The newest complete version of the table under `location`, if there is one.
+
+    A version written together with other tables counts once all of them are complete.
+    """
     root = table_location(location, table)
     for version in sorted(folder_names(spark, root), reverse=True):
-        if path_exists(spark, posixpath.join(root, version, "_SUCCESS")):
+        joint = JOINT in version and not path_exists(spark, _change_path(location, version.partition(JOINT)[0]))
+        if not joint and path_exists(spark, posixpath.join(root, version, "_SUCCESS")):
             return posixpath.join(root, version)
     return None
 
 
+def _change_path(location: str, version: str) -> str:
+    """What a joint change writes last."""
+    return posixpath.join(location, "_changes", version, "_SUCCESS")
+
+
 def save_layer(
     spark: SparkSession,
     df: DataFrame,
@@ -88,6 +101,35 @@ def scan_layer(spark: SparkSession, table: str, location: str | None = None) ->
     return spark.table(table)
 
 
+def _content(df: DataFrame) -> tuple:
+    """The number of rows and a sum over their hashes, which any changed value alters."""
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
+def change_layer_format(spark: SparkSession, tables: Sequence[str], location: str, fmt: str) -> None:
+    """Store layer tables in another format under their old names, all at once.
+
+    The new versions are written and compared with the old ones first. They become
+    current together when the record of the change is complete; until then, also after a
+    failure, every reader gets the old ones.
+    """
+    version = f"v{time.time_ns():020d}"
+    rows = []
+    for table in tables:
+        old = scan_layer(spark, table, location)
+        path = posixpath.join(table_location(location, table), f"{version}{JOINT}{fmt}")
+        old.write.format(fmt).save(path)
+        count, digest = _content(old)
+        if _content(spark.read.format(fmt).load(path)) != (count, digest) or spark.read.format(fmt).load(path).dtypes != old.dtypes:
+            raise ValueError(f"{table} is not the same in the format {fmt}")
+        rows.append((table, fmt, count))
+    record = spark.createDataFrame(rows, "table string, format string, rows bigint").coalesce(1)
+    record.write.parquet(posixpath.dirname(_change_path(location, version)))
+    for table in tables:
+        scan_layer(spark, table, location)
+
+
 def save_partitioned(
     spark: SparkSession,
     df: DataFrame,
