@@ -15,7 +15,7 @@ from admitflow.functions.text import without_accents
 from admitflow.workspace import written
 
 # Characters with the Unicode property White_Space.
-_WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def tidy_text(value: str) -> str | None:

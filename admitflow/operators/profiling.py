@@ -6,13 +6,16 @@ and one tiny exchange), unpivoted into one row per column with `inline`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admitflow.operators.ordering import running_totals
+from admitflow.workspace import written
 
 _NUMERIC = (
     T.ByteType,
@@ -280,50 +283,63 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     )
 
 
+_MOMENTS = ("n", "mean_x", "mean_y", "square_x", "square_y", "product", "least_x", "most_x", "least_y", "most_y")
+
+
+def _pair_moments(pairs: Sequence[tuple[int, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each batch of rows and pair of columns, the moments about the batch's own means."""
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            present = [~np.isnan(v) for v in values]
+            found = []
+            for pair, (a, b) in enumerate(pairs):
+                both = present[a] & present[b]
+                if both.any():
+                    x, y = values[a][both], values[b][both]
+                    with np.errstate(invalid="ignore"):  # infinite values give NaN
+                        dx, dy = x - x.mean(), y - y.mean()
+                    squares = (dx @ dx, dy @ dy, dx @ dy)
+                    found.append((pair, len(x), x.mean(), y.mean(), *squares, x.min(), x.max(), y.min(), y.max()))
+            columns = list(zip(*found)) if found else [()] * (1 + len(_MOMENTS))
+            arrays = [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.float64()) for c in columns[1:])]
+            yield pa.RecordBatch.from_arrays(arrays, ["pair", *_MOMENTS])
+
+    return moments
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every pair (a before b) over the rows where both
     are present and not NaN; null below two rows or for a constant side.
 
-    Each row is unpivoted into one (pair, x, y) row per pair and aggregated
-    by pair, so a few aggregate functions serve every pair: the partial
-    aggregate leaves one row per pair and task, and the exchange carries
-    only those.
+    Tasks reduce each batch of rows to one row of moments a pair. Those about the
+    batches' means add up to those about the common mean, without the loss of digits
+    that plain sums of squares have.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    values = {c: F.col(c).cast("double") for c in columns}
-    long = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("pair"),
-                        values[a].alias("x"),
-                        values[b].alias("y"),
-                    )
-                    for k, (a, b) in enumerate(pairs)
-                ]
-            )
-        )
-    ).filter(
-        F.col("x").isNotNull() & ~F.isnan("x") & F.col("y").isNotNull() & ~F.isnan("y")
+    pairs = [(a, b) for a in range(len(columns)) for b in range(a + 1, len(columns))]
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    schema = "pair int, " + ", ".join(f"{name} double" for name in _MOMENTS)
+    batches = written(numbers.mapInArrow(_pair_moments(pairs), schema), "pair-moments")
+    total = batches.groupBy("pair").agg(
+        F.sum("n").alias("pairs"),
+        (F.sum(F.col("n") * F.col("mean_x")) / F.sum("n")).alias("x"),
+        (F.sum(F.col("n") * F.col("mean_y")) / F.sum("n")).alias("y"),
+        ((F.min("least_x") < F.max("most_x")) & (F.min("least_y") < F.max("most_y"))).alias("varies"),
     )
-    stats = long.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_samp("x", "y").alias("_c"),
-        (F.stddev_samp("x") * F.stddev_samp("y")).alias("_s"),
+    dx, dy = F.col("mean_x") - F.col("x"), F.col("mean_y") - F.col("y")
+    # One row per pair.
+    about_total = batches.join(F.broadcast(total), "pair").groupBy("pair", "pairs", "varies").agg(
+        F.sum(F.col("square_x") + F.col("n") * dx * dx).alias("xx"),
+        F.sum(F.col("square_y") + F.col("n") * dy * dy).alias("yy"),
+        F.sum(F.col("product") + F.col("n") * dx * dy).alias("xy"),
     )
     names = df.sparkSession.createDataFrame(
-        [(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, a string, b string"
+        [(k, columns[a], columns[b]) for k, (a, b) in enumerate(pairs)], "pair int, a string, b string"
     )
-    pearson = F.when((F.col("pairs") >= 2) & (F.col("_s") > 0), F.try_divide("_c", "_s"))
-    # One row per pair on both sides.
+    pearson = F.when((F.col("pairs") >= 2) & F.col("varies"), F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy")))
     return (
-        names.join(F.broadcast(stats), "pair", "left")
+        names.join(F.broadcast(about_total), "pair", "left")
         .orderBy("pair")
-        .select(
-            "a",
-            "b",
-            F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-            pearson.alias("pearson"),
-        )
+        .select("a", "b", F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"), pearson.alias("pearson"))
     )

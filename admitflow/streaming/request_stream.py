@@ -1,9 +1,8 @@
 """Streaming jobs over scoring requests landing as files.
 
 * Scoring: each request id is scored once, from its first-received copy.
-  Each micro-batch keeps the first copy of every id it holds and drops ids
-  already seen within a retry horizon, using a seen-id table versioned by
-  batch id; valid requests are scored with the saved forest and rejected
+  Each micro-batch keeps the first copy of every id it holds, drops ids that
+  earlier batches have stored, and stores its new ones; valid requests are scored with the saved forest and rejected
   ones go to their own folder. Every output is written per micro-batch in
   overwrite mode, so replays after a failure never duplicate output.
 * Hourly counts: each micro-batch stores its counts per hour and request id;
@@ -30,6 +29,9 @@ SCORED_SCHEMA = (
     "confidence string, model_version string"
 )
 
+SEEN_SCHEMA = "request_id string, last_received timestamp_ntz, batch bigint, part int"
+SEEN_PARTITIONS = 16
+
 
 def request_stream(
     spark: SparkSession, source: str, schema, max_files_per_trigger: int = 64
@@ -61,20 +63,24 @@ def start_scoring(
     that long, for sources that promise not to retry later.
 
     Per micro-batch: the first copy of each id in the batch (`min_by`, a
-    partial aggregate), minus ids already seen, is
-    validated and scored. The seen-id table is versioned by batch id
-    (`<output>/seen/v=<id>`), so a replayed batch reads the same previous
-    version and rewrites the same outputs.
+    partial aggregate), minus ids that earlier batches have stored, is
+    validated and scored. Each batch stores only its own new ids, by hash
+    partition (`<output>/seen/batch=<id>`), and reads only the partitions its
+    ids fall in. A replayed batch reads the same earlier ones and rewrites
+    the same outputs.
     """
     seen_root = posixpath.join(output, "seen")
+    part = F.pmod(F.xxhash64("request_id"), F.lit(SEEN_PARTITIONS)).cast("int")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = posixpath.join(seen_root, f"v={batch_id - 1}")
         firsts = first_received(batch).drop("copies")
-        seen = None
-        if batch_id > 0 and path_exists(spark, previous):
-            seen = spark.read.parquet(previous)
-            firsts = firsts.join(seen.select("request_id"), "request_id", "left_anti")
+        if path_exists(spark, seen_root):
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_root).filter(F.col("batch") < batch_id)
+            if horizon_seconds is not None:
+                newest = seen.agg(F.max("last_received")).scalar()
+                seen = seen.filter(F.col("last_received") >= newest - F.make_interval(secs=F.lit(horizon_seconds)))
+            parts = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
+            firsts = firsts.join(seen.filter(F.col("part").isin(parts)), "request_id", "left_anti")
         rows = firsts.persist()
         try:
             scored, rejected = score_table(model, rows, keep=["request_id", "received_at"])
@@ -84,19 +90,15 @@ def start_scoring(
             rejected.write.mode("overwrite").parquet(
                 posixpath.join(output, "rejected", f"batch={batch_id}")
             )
+            latest = batch.groupBy("request_id").agg(F.max("received_at").alias("last_received"))
+            if horizon_seconds is None:
+                # With a horizon, a retry also renews the time of an id seen before.
+                latest = latest.join(rows.select("request_id"), "request_id", "left_semi")
+            latest.withColumn("part", part).repartition("part").write.partitionBy("part").mode(
+                "overwrite"
+            ).parquet(posixpath.join(seen_root, f"batch={batch_id}"))
         finally:
             rows.unpersist()
-        latest = batch.groupBy("request_id").agg(F.max("received_at").alias("last_received"))
-        if seen is not None:
-            latest = latest.unionByName(seen).groupBy("request_id").agg(
-                F.max("last_received").alias("last_received")
-            )
-        if horizon_seconds is not None:
-            newest = latest.agg(F.max("last_received")).scalar()
-            latest = latest.filter(
-                F.col("last_received") >= newest - F.make_interval(secs=F.lit(horizon_seconds))
-            )
-        latest.write.mode("overwrite").parquet(posixpath.join(seen_root, f"v={batch_id}"))
 
     stream = request_stream(spark, source, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -139,12 +141,18 @@ def start_hourly_counts(
     return writer.start()
 
 
-def hourly_report(spark: SparkSession, output: str) -> DataFrame:
-    """Requests, distinct ids, valid and rejected requests of every hour counted so far."""
+def hourly_report(spark: SparkSession, output: str, complete_only: bool = False) -> DataFrame:
+    """Requests, distinct ids, valid and rejected requests of every hour counted so far.
+
+    With `complete_only`, an hour appears once requests of a later hour have come in;
+    requests that still arrive for it afterwards correct its row.
+    """
     columns = "window_start timestamp_ntz, request_id string, requests bigint, valid bigint"
     counts = spark.createDataFrame([], columns)
     if path_exists(spark, output):
         counts = spark.read.schema(columns + ", batch bigint").parquet(output).drop("batch")
+    if complete_only:
+        counts = counts.filter(F.col("window_start") < counts.agg(F.max("window_start")).scalar())
     per_id = counts.groupBy("window_start", "request_id").agg(
         F.sum("requests").alias("requests"), F.sum("valid").alias("valid")
     )

@@ -22,7 +22,7 @@ def small_splits(spark):
 # Made-up files; the names hold characters that paths and patterns use otherwise.
 FILES = {
     "a/large.csv": "\n".join(f"línea {i}" + "x" * (i % 90) for i in range(1500)),
-    "a/b/marked + 100%.csv": "﻿" + "one\r\ntwo\r\n",
+    "a/b/marked + 100%.csv": "\ufeff" + "one\r\ntwo\r\n",
     "odd [1]{x}.csv": "\n\nthree\n\n",
     "one long line.csv": "y" * 9000,
 }
@@ -33,7 +33,7 @@ def test_numbers_are_exact_over_splits(spark, tmp_path, small_splits):
         path = tmp_path / name
         os.makedirs(path.parent, exist_ok=True)
         path.write_bytes(text.encode())
-    wanted = {(n, i + 1): line.lstrip("﻿") for n, t in FILES.items() for i, line in enumerate(t.split("\n"))}
+    wanted = {(n, i + 1): line.lstrip("\ufeff") for n, t in FILES.items() for i, line in enumerate(t.split("\n"))}
     root = str(tmp_path)
     assert landing_text(spark.read, root).rdd.getNumPartitions() > 10
     rows = read_landing_lines(spark, root).collect()

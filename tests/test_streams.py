@@ -130,3 +130,5 @@ def test_hourly_counts_include_late_requests(spark, tmp_path):
     request_stream.start_hourly_counts(spark, source, schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
     hours = request_stream.hourly_report(spark, out).orderBy("window_start").collect()
     assert [tuple(hour)[1:] for hour in hours] == [(4, 3, 3, 1), (1, 1, 1, 0), (1, 1, 1, 0)]
+    complete = request_stream.hourly_report(spark, out, complete_only=True)
+    assert sorted(complete.collect()) == hours[:2]
