@@ -23,6 +23,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed_rows(df: DataFrame) -> Column:
+    """All columns of `df` as one, so that an operator's own columns can't clash with them."""
+    return F.struct(*[F.col(f"`{name}`") for name in df.columns])
+
+
 def id_fold(id_column: Column, folds: int) -> Column:
     """A fold from 0 to folds-1 by the CRC-32 of the id's decimal text (null: empty text)."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit(""))) % folds
