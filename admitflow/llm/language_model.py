@@ -7,11 +7,12 @@ which the symbols of the longer one are excluded. Every distinct symbol seen in
 context gives half a count to the escape (method D). The document's score is the log10
 probability of its bytes, with A-Z in lower case, and of its end.
 
-Documents are dealt to blocks. Each block counts its own words and byte runs, and the
-counts meet by key. Runs whose contexts end alike are scored together, as they back
-off to the same shorter contexts. Each block gets back the counts of its own words
-and the scores of its own runs, so no task holds the model or the vocabulary, and
-every count of the corpus is used.
+Documents are dealt to blocks, words and byte runs to parts. Each block counts its own
+words and runs and sends each part its share as one packed row. Runs whose contexts end
+alike are in one part, as they back off to the same shorter contexts. A part adds up the
+counts and answers each block with one value per key, in the order in which the block
+sent them, so the keys need not come back. No task holds the model or the vocabulary,
+and every count of the corpus is used.
 """
 
 from __future__ import annotations
@@ -22,19 +23,21 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.llm.common import filled, id_fold, input_blocks, stored
 from admitflow.sources.tables import read_table
 
-WORD, RUN = 0, 1
 #: Stands for a document's end among its words; no word can hold white space.
 END = b"\n"
 PORTION = 3_000_000
 #: Runs of up to this many bytes are few whatever the corpus size (at most 256 ** 3), so every
 #: task may hold their counts; longer ones are dealt out by as many last bytes of their context.
 SHORT = 3
+#: A task answers about this many blocks for one part.
+BLOCKS_A_TASK = 1000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -130,66 +133,138 @@ class PartialMatch:
         return score - np.where(coded, 0.0, np.log10(np.maximum(256 - out_kinds, 1)))
 
 
-def count_block(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """A block's words and byte runs with their training counts, 0 for those only held-out texts have."""
-    words: Counter = Counter()
+def packed(values: np.ndarray) -> bytes:
+    """An array of 64-bit values, compressed with the bytes of equal weight side by side."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in ascending order, as packed steps."""
+    return packed(np.diff(keys, prepend=np.int64(0)))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.int64))
+
+
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order and the sum of each one's counts."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
+
+
+def count_words(texts: list[bytes], held_out: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the texts' words and their training counts, 0 for those only held-out texts have."""
+    learned: Counter = Counter()
     others: set = set()
-    texts: tuple[list, list] = ([], [])
-    for text, held_out in zip(rows["text"], rows["held_out"], strict=True):
-        raw = text.encode()
-        (others if held_out else words).update(words_of(raw))
-        texts[not held_out].append(raw)
-    others.difference_update(words)
-    keys = np.concatenate([word_keys(words), word_keys(others)])
-    counts = np.concatenate([np.fromiter(words.values(), np.int64), np.zeros(len(others), np.int64)])
-    runs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for learned, group in enumerate(texts):
-        for part in portions(group):
-            more = np.unique(byte_runs(part, int(rows["run_order"].iloc[0]))[0], return_counts=True)
-            runs, place = np.unique(np.concatenate([runs, more[0]]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([times, more[1] * learned])).astype(np.int64)
-    return pd.DataFrame(
-        {
-            "block": np.int32(block[0]),
-            "kind": np.repeat(np.array([WORD, RUN], np.int8), [len(keys), len(runs)]),
-            "key": np.concatenate([keys, runs]),
-            "n": np.concatenate([counts, times]),
-        }
-    )
+    for text, held in zip(texts, held_out, strict=True):
+        (others if held else learned).update(words_of(text))
+    others.difference_update(learned)
+    counts = np.fromiter(learned.values(), np.int64, len(learned))
+    return summed(word_keys([*learned, *others]), np.concatenate([counts, np.zeros(len(others), np.int64)]))
+
+
+def count_runs(texts: list[bytes], held_out: list[bool], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' byte runs and their training counts, 0 for those only held-out texts have."""
+    found = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for held in (False, True):
+        for part in portions([text for text, out in zip(texts, held_out, strict=True) if out == held]):
+            runs, times = np.unique(byte_runs(part, order)[0], return_counts=True)
+            found = summed(np.concatenate([found[0], runs]), np.concatenate([found[1], times * (not held)]))
+    return found
+
+
+def deal_keys(words: np.ndarray, runs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a block's words and runs, part by part, and the part at each of them.
+
+    Words have the parts below `parts`, runs the same number after them, by the last bytes
+    of their context.
+    """
+    last = (runs >> 8) & ((1 << 8 * SHORT) - 1)
+    word_parts = (words.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+    part = np.concatenate([word_parts, parts + (last * 0x9E3779B1 >> 16) % parts])
+    places = np.argsort(part, kind="stable")
+    return places, part[places]
 
 
 def end_counts(runs: np.ndarray, counts: np.ndarray, lengths: range) -> list[tuple]:
     """Per context length, that length, the distinct ends of the runs and how often each occurs."""
     found = []
     for length in lengths:
-        ends, place = np.unique(runs & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
-        found.append((np.full(len(ends), length), ends, np.bincount(place, counts, len(ends))))
+        ends, times = summed(runs & ((1 << 8 * (length + 1)) - 1), counts)
+        found.append((np.full(len(ends), length), ends, times))
     return found
 
 
-def score_runs(runs: DataFrame, order: int, parts: int) -> DataFrame:
-    """The log10 probability (`value`) of every run (`key`), from the runs' counts `n` in each block.
+def add_up(messages: DataFrame) -> DataFrame:
+    """One row per part: its keys and their counts over all blocks, the sum of these, and how many aren't 0."""
+
+    def add(part: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            more = [unpacked_keys(data) for data in batch["keys"]], [unpacked(data, np.int64) for data in batch["counts"]]
+            keys, counts = summed(np.concatenate([keys, *more[0]]), np.concatenate([counts, *more[1]]))
+        row = part[0], packed_keys(keys), packed(counts), counts.sum(), np.count_nonzero(counts)
+        yield pd.DataFrame([row], columns=["part", "keys", "counts", "total", "known"])
+
+    return messages.groupBy("part").applyInPandas(add, "part int, keys binary, counts binary, total long, known long")
 
-    A part holds all runs whose contexts have the same last bytes, so it can count
-    every longer context by itself; the counts of shorter ones go to each part.
+
+def short_counts(totals: DataFrame, size: int) -> list[tuple]:
+    """`end_counts` of all runs for contexts shorter than `size`."""
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keys, counts in zip(batch["keys"], batch["counts"], strict=True):
+                _, key, n = end_counts(unpacked_keys(keys), unpacked(counts, np.int64), range(size - 1, size))[0]
+                yield pd.DataFrame({"key": key[n > 0], "n": n[n > 0]})
+
+    found = totals.select("keys", "counts").mapInPandas(ends, "key long, n long")
+    found = found.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return end_counts(found.column("key").to_numpy(), found.column("n").to_numpy(), range(size))
+
+
+def answer_blocks(messages: DataFrame, totals: DataFrame, order: int, parts: int, blocks: int) -> DataFrame:
+    """For each message a row with `values`, one for each of its keys.
+
+    A word's value is log10(n + 1) for its count n, a run's is its log10 probability. The
+    totals of a part go before its messages to the tasks that answer them.
     """
-    whole = stored(runs.groupBy("key").agg(F.sum("n").alias("n")), "byte-runs")
     size = min(SHORT, order + 1)
-    ends = F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1))
-    short = whole.filter("n > 0").groupBy(ends.alias("key")).agg(F.sum("n").alias("n")).toArrow()
-    shared = runs.sparkSession.sparkContext.broadcast(
-        end_counts(short.column("key").to_numpy(), short.column("n").to_numpy(), range(size))
+    shared = messages.sparkSession.sparkContext.broadcast(short_counts(totals.filter(F.col("part") >= parts), size))
+    slices = -(-blocks // BLOCKS_A_TASK)
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
+    first = totals.select("part", every_slice, F.lit(-1).alias("block"), "keys", "counts")
+    asked = messages.select(
+        "part", (F.col("block") % slices).alias("slice"), "block", "keys", F.lit(None).cast("binary").alias("counts")
     )
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        learned = rows[rows["n"] > 0]
-        longer = end_counts(learned["key"].to_numpy(), learned["n"].to_numpy(), range(size, order + 1))
-        model = PartialMatch(order, *map(np.concatenate, zip(*shared.value, *longer, strict=True)))
-        return pd.DataFrame({"key": rows["key"], "value": model.log10(rows["key"].to_numpy())})
-
-    last = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
-    part = F.pmod(F.xxhash64(last), F.lit(parts)).alias("part")
-    return whole.select("key", "n", part).groupBy("part").applyInPandas(score, "key long, value double")
+    dealt = first.union(asked).repartition(2 * parts, "part", "slice").sortWithinPartitions("part", "slice", "block")
+
+    def value(part: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        if part < parts:
+            return np.log10(counts + 1.0)
+        learned = counts > 0
+        longer = end_counts(keys[learned], counts[learned], range(size, order + 1))
+        return PartialMatch(order, *map(np.concatenate, zip(*shared.value, *longer, strict=True))).log10(keys)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = values = None
+        for batch in batches:
+            found = []
+            for part, block, data, counts in zip(batch["part"], batch["block"], batch["keys"], batch["counts"], strict=True):
+                keys = unpacked_keys(data)
+                if block < 0:
+                    known, values = keys, value(part, keys, unpacked(counts, np.int64))
+                else:
+                    found.append((block, part, packed(values[np.searchsorted(known, keys)])))
+            if found:
+                yield pd.DataFrame(found, columns=["block", "part", "values"])
+
+    return dealt.select("part", "block", "keys", "counts").mapInPandas(answer, "block int, part int, values binary")
 
 
 def score_texts(
@@ -210,39 +285,54 @@ def score_texts(
         F.col(id_column).alias("id"),
         filled(F.col(text_column)).alias("text"),
         F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"),
-        F.lit(order).alias("run_order"),
     )
-    blocks = 2 * input_blocks(df)
+    blocks = parts = 2 * input_blocks(df)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    counts = stored(
-        rows.groupBy("block").applyInPandas(count_block, "block int, kind byte, key long, n long"),
+
+    def count_block(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        texts = [text.encode() for text in rows["text"]]
+        words, runs = count_words(texts, rows["held_out"]), count_runs(texts, rows["held_out"], order)
+        places, part = deal_keys(words[0], runs[0], parts)
+        found, starts = np.unique(part, return_index=True)
+        keys, counts = (np.split(np.concatenate(pair)[places], starts[1:]) for pair in zip(words, runs, strict=True))
+        return pd.DataFrame(
+            {
+                "block": np.int32(block[0]),
+                "part": found.astype(np.int32),
+                "keys": [*map(packed_keys, keys)],
+                "counts": [*map(packed, counts)],
+            }
+        )
+
+    messages = stored(
+        rows.groupBy("block").applyInPandas(count_block, "block int, part int, keys binary, counts binary"),
         "text-counts",
     )
-    words = counts.filter(F.col("kind") == WORD)
-    known = words.groupBy("key").agg(F.sum("n").alias("n")).filter("n > 0")
-    train_tokens, vocabulary = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    totals = F.sum("n").over(Window.partitionBy("key")).cast("double")
-    own_words = words.select("block", "kind", "key", totals.alias("value")).filter("value > 0")
-    runs = counts.filter(F.col("kind") == RUN)
-    # The scores grow with the corpus, so they are never broadcast.
-    scores = score_runs(runs, order, blocks).hint("merge")
-    dictionary = own_words.union(runs.join(scores, "key").select("block", "kind", "key", "value"))
+    totals = stored(add_up(messages), "text-totals")
+    train_tokens, vocabulary = (
+        totals.filter(F.col("part") < parts)
+        .agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("known"), F.lit(0)))
+        .first()
+    )
+    answers = answer_blocks(messages, totals, order, parts, blocks)
     floor = np.log10(train_tokens + vocabulary + 1)
 
-    def score_block(rows: pd.DataFrame, dictionary: pd.DataFrame) -> pd.DataFrame:
+    def score_block(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts = [text.encode() for text in rows["text"]]
         if not texts:
             return pd.DataFrame(columns=["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-        dictionary = dictionary.sort_values("key")
-        of_runs, of_words = (dictionary[dictionary["kind"] == kind] for kind in (RUN, WORD))
-        keys, values = [of_runs["key"].to_numpy()], [of_runs["value"].to_numpy()]
+        own = list({word for text in texts for word in words_of(text)})
+        hashes = word_keys(own)
+        word_key, run_key = np.unique(hashes), count_runs(texts, rows["held_out"], order)[0]
+        values = np.empty(len(word_key) + len(run_key))
+        places, _ = deal_keys(word_key, run_key, parts)
+        values[places] = np.concatenate([unpacked(data, float) for data in answers.sort_values("part")["values"]])
+        weight = dict(zip(own, values[np.searchsorted(word_key, hashes)].tolist(), strict=True))
+        value = values[len(word_key) :]
         score = []
         for part in portions(texts):
             runs, starts = byte_runs(part, order)
-            score.append(np.add.reduceat(PartialMatch.find(0, runs, keys, values), starts))
-        keys, weights = [of_words["key"].to_numpy()], [np.log10(of_words["value"].to_numpy() + 1.0)]
-        own = list({word for text in texts for word in words_of(text)})
-        weight = dict(zip(own, PartialMatch.find(0, word_keys(own), keys, weights).tolist(), strict=True))
+            score.append(np.add.reduceat(value[np.searchsorted(run_key, runs)], starts))
         tokens, unknown, base = [], [], []
         for text in texts:
             found = [weight[word] for word in words_of(text)]
@@ -263,7 +353,7 @@ def score_texts(
     id_type = rows.schema["id"].dataType.simpleString()
     scored = (
         rows.groupBy("block")
-        .cogroup(dictionary.groupBy("block"))
+        .cogroup(answers.groupBy("block"))
         .applyInPandas(
             score_block,
             f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double",
