@@ -49,11 +49,21 @@ ODD_CHARACTER = re.compile(
 _WORD = "|".join(DIGIT_WORDS)
 SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD})(?:[ ,-]+(?:{_WORD})){{6,}}\b", re.IGNORECASE)
 SPELLED_PART = re.compile(rf"(?:plus|{_WORD})[ ,-]*", re.IGNORECASE)
-_AT = r"\s{0,3}(?:[\[({<]\s?at\s?[\])}>]|(?<=\s)at(?=\s))\s{0,3}"
+_MARKED_AT = r"\s{0,3}[\[({<]\s?at\s?[\])}>]\s{0,3}"
+_BARE_AT = r"\s{0,3}(?<=\s)at(?=\s)\s{0,3}"
 _DOT = r"(?:\s{0,3}(?:[\[({<]\s?dot\s?[\])}>]|(?<=\s)dot(?=\s))\s{0,3})"
+# Endings of domains that are no English words. After a bare "at", only these or a spelled
+# "dot" tell an address from a sentence ("grew at 3.5", "met at noon.Then").
+ENDINGS = (
+    "com org net edu gov mil int info biz dev app io eu uk de fr es pt nl pl cz sk hu ro bg gr"
+    " ch se dk fi ie lt lv ee hr si rs ua ru tr il jp cn kr tw hk sg th vn ph nz au ca mx br ar cl pe za ng ke eg"
+).split()
+_LABEL = r"[A-Za-z0-9-]+"
+_NEXT_LABEL = rf"(?:(?:{_DOT}|\.){_LABEL})"
 SAID_ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)?(?:{_AT}|\s?@\s?)"
-    rf"[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+",
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:{_DOT}[A-Za-z0-9_%+-]+)?"
+    rf"(?:(?:{_MARKED_AT}|\s?@\s?){_LABEL}{_NEXT_LABEL}+"
+    rf"|{_BARE_AT}{_LABEL}{_NEXT_LABEL}*(?:{_DOT}[A-Za-z]{{2,}}|\.(?:{'|'.join(ENDINGS)}))(?![A-Za-z0-9-]))",
     re.IGNORECASE,
 )
 # What every said address holds from its "at" on; quicker to look for.
@@ -61,7 +71,7 @@ SAID_DOMAIN = re.compile(
     rf"(?:@|(?<=\s)at(?=\s)|[\[({{<]\s?at\s?[\])}}>])\s{{0,3}}[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9-]",
     re.IGNORECASE,
 )
-SAID_PART = re.compile(rf"(?P<at>{_AT}|\s?@\s?)|(?P<dot>{_DOT})", re.IGNORECASE)
+SAID_PART = re.compile(rf"(?P<at>{_MARKED_AT}|{_BARE_AT}|\s?@\s?)|(?P<dot>{_DOT})", re.IGNORECASE)
 
 
 def passes_luhn(digits: str) -> bool:
