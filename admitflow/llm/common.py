@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def packed_rows(df: DataFrame) -> Column:
     return F.struct(*[F.col(f"`{name}`") for name in df.columns])
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that it may name in its own lambdas without computing it again each time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def id_fold(id_column: Column, folds: int) -> Column:
     """A fold from 0 to folds-1 by the CRC-32 of the id's decimal text (null: empty text)."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit(""))) % folds

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admitflow.llm.common import count_kind, filled, joined_spans, stored
+from admitflow.llm.common import count_kind, evaluated_once, filled, joined_spans, stored
 from admitflow.sources.tables import read_table
 
 ASSIGNED = (
@@ -23,25 +23,27 @@ HEX = r"()([0-9a-f]{16,})"
 # Prefixes that code hosts, chat and payment services give to their tokens.
 VENDOR = r"(?<![A-Za-z0-9_])(ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_|rk_live_)([A-Za-z0-9-]{20,})"
 
-BASE_KINDS = ("assign", "access", "hex")
-
-
 KINDS = ("assign", "access", "hex", "vendor")
 BASE_KINDS = KINDS[:3]
+#: Matches whose spans are listed together. Adding to a list copies it, so lists are kept short.
+MATCHES_A_LIST = 100
+
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def spans_of(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of `pattern` in code points whose `group` has `least` characters or more.
 
     The text between the matches comes from splitting by the same pattern, so a
-    running sum of lengths gives each match's offset.
+    running sum of lengths gives each match's offset. The matches are gone through in
+    lists of `MATCHES_A_LIST`, which are joined in the end.
     """
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    none = F.array().cast(SPANS)
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -57,9 +59,23 @@ def spans_of(text: Column, kind: str, pattern: str, group: int, least: int) -> C
         found = F.when(long_enough, F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    listed = F.aggregate(pieces, first, step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), listed).otherwise(none)
+    def list_spans(pieces: Column) -> Column:
+        def next_list(lists: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(pieces, first, F.lit(MATCHES_A_LIST)),
+                F.struct(lists["at"].alias("at"), none.alias("found")),
+                step,
+                lambda state: F.struct(
+                    state["at"].alias("at"), F.concat(lists["lists"], F.array(state["found"])).alias("lists")
+                ),
+            )
+
+        no_lists = F.array().cast(f"array<{SPANS}>")
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(MATCHES_A_LIST))
+        start = F.struct(F.lit(0).alias("at"), no_lists.alias("lists"))
+        return F.aggregate(firsts, start, next_list, lambda lists: F.flatten(lists["lists"]))
+
+    return F.when(text.rlike(pattern), evaluated_once(pieces, list_spans)).otherwise(none)
 
 
 def secret_spans(text: Column) -> Column:
@@ -81,10 +97,13 @@ def scan_secrets(
     repository_column: str = "doc_id",
     owner_column: str = "source",
     copied_from_owners: int = 3,
+    copied_from_repositories: int = 10,
 ) -> DataFrame:
     """Per row, the id and `found`: kind, start, end, value's hash, owners, repositories, live.
 
-    `live` is true for values held by fewer than `copied_from_owners` owners. A
+    `live` is true for values that a single owner holds, in however many repositories,
+    and for those held by fewer than `copied_from_owners` owners in fewer than
+    `copied_from_repositories` repositories together. A
     repository is told apart by its owner and name; null names count as one
     name. A null text counts as empty and gets an empty list; repeated rows are
     kept and don't count twice as holders; other columns are left out.
@@ -110,6 +129,8 @@ def scan_secrets(
         .groupBy("value_hash")
         .agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    few = (F.col("owners") < copied_from_owners) & (F.col("repositories") < copied_from_repositories)
+    live = (F.col("owners") == 1) | few
     found = (
         held.join(holders, "value_hash")
         .groupBy("row")
@@ -124,7 +145,7 @@ def scan_secrets(
                         "value_hash",
                         "owners",
                         "repositories",
-                        (F.col("owners") < copied_from_owners).alias("live"),
+                        live.alias("live"),
                     )
                 )
             ).alias("found")

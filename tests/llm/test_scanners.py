@@ -28,7 +28,8 @@ def test_disguises_map_back_to_the_source():
     spelled = "plus three four six zero zero one two three four five six"
     assert found(f"call {spelled} today") == [("phone", spelled, True)]
     assert ("ip", "１２.0.0.1", True) in found("host １２.0.0.1 up")
-    assert found("We met at noon. The dot was red.") == []
+    for plain in ("We met at noon. The dot was red.", "prices grew at 3.5 percent", "we met at noon.Then left", "up at 3 dot 5"):
+        assert found(plain) == []
 
 
 def test_every_way_to_write_at_is_found():
@@ -57,3 +58,17 @@ def test_secret_spans_and_ownership(spark):
         assert [(s.start, s.end) for s in result[i] if s.kind == "hex"] == hexes
     assert {(s.owners, s.live) for s in result[0]} == {(3, False)}
     assert {s.kind: s.live for s in result[3]} == {"access": True, "hex": True}
+
+
+def test_many_secrets_in_one_text(spark):
+    text = " ".join(f"é {i:016x}" for i in range(20_000))
+    row = scan_secrets(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).first()
+    assert [(s.start, s.end) for s in row.found] == [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
+
+
+def test_values_in_many_repositories_of_several_owners_are_copied(spark):
+    # Made-up values: one owner's own in many places, and one that two owners hold in as many.
+    own, copied = "0123456789abcdef", "fedcba9876543210"
+    rows = [(i, own, "a") for i in range(12)] + [(100 + i, copied, "ab"[i % 2]) for i in range(12)]
+    scanned = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id < 100, r.found[0].live) for r in scanned} == {(True, True), (False, False)}
