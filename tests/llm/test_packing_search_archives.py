@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admitflow.llm.hamming_search import nearest_codes
-from admitflow.llm.packing import pack_sequences
+from admitflow.llm.packing import pack_sequences, word_count
 from admitflow.llm.web_archives import INDEX, RECORDS, parse_record, read_records, record_ranges, stored_start, write_archives, zip_members
 
 
@@ -24,6 +24,14 @@ def test_every_token_is_packed_once(spark):
     assert pack_sequences(rows.limit(0), F.col("size")).count() == 0
 
 
+def test_texts_can_be_rebuilt_from_their_sequences(spark):
+    texts = ["", None, "one", "  two\nwords ", "é " * 100, " ".join(map(str, range(64))), "\t".join(map(str, range(130)))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = pack_sequences(rows, word_count(F.col("text")), lengths=(16, 64), text=F.col("text")).collect()
+    pieces = sorted(piece for r in packed for piece in zip(r.doc_ids, r.starts, r.texts, strict=True))
+    assert ["".join(t for i, _, t in pieces if i == doc) for doc in range(len(texts))] == [t or "" for t in texts]
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = random.Random(4)
     codes = [(i, [rng.getrandbits(16) & rng.getrandbits(16) for _ in range(2)]) for i in range(120)]
