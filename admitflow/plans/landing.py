@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.functions.features import gold_features, silver_features
+from admitflow.operators.deliveries import delivery_alerts, delivery_faults
 from admitflow.operators.history import extend_history
 from admitflow.operators.layout import spread, zoned_timestamps
 from admitflow.presets import (
@@ -58,6 +59,14 @@ def landing_file_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zoned_timestamps(manifest)
 
 
+def delivery_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, whether it has clearly more malformed lines or missing values
+    in a column than the files before it, so that the sender can be told at once."""
+    lines = read_table(spark, data_dir, "applicant_lines")
+    faults = delivery_faults(landing.parse_landing_lines(spread(lines)), BRONZE_NAMES)
+    return zoned_timestamps(delivery_alerts(faults))
+
+
 def typed_ingest(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Well-formed data lines under the fixed bronze schema, with their origin.
 
@@ -271,3 +280,32 @@ SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines
 FROM parsed GROUP BY file_name
 """
 )
+
+
+def _delivery_alerts_sql() -> str:
+    good = "count(*) FILTER (WHERE kind = 'good')"
+    counts = ["{'measure': 'malformed', 'total': count(*) FILTER (WHERE kind IN ('good', 'malformed')),"
+              " 'hits': count(*) FILTER (WHERE kind = 'malformed')}"]
+    counts += [
+        f"{{'measure': '{name}', 'total': {good}, 'hits': count(*) FILTER (WHERE kind = 'good' AND {name} IS NULL)}}"
+        for name in BRONZE_NAMES
+    ]
+    expected = "((h + 1) / (t + 1))"
+    alert = f"(hits > total * {expected} + 1 + 3 * sqrt(total * {expected} * (1 - {expected})))"
+    return f"""
+{LANDING_LINES_SQL.strip().replace("WITH l AS", "WITH RECURSIVE l AS", 1)},
+files AS (SELECT file_name, max(landed_at) AS landed_at, [{", ".join(counts)}] AS counts FROM parsed GROUP BY file_name),
+faults AS (SELECT file_name, landed_at, unnest(counts, recursive := true) FROM files),
+placed AS (SELECT *, row_number() OVER (PARTITION BY measure ORDER BY landed_at, file_name) AS place FROM faults),
+seen AS (
+  SELECT *, 0::HUGEINT AS h, 0::HUGEINT AS t FROM placed WHERE place = 1
+  UNION ALL
+  SELECT p.*, h + CASE WHEN {alert.replace("hits", "s.hits").replace("total", "s.total")} THEN 0 ELSE s.hits END,
+    t + CASE WHEN {alert.replace("hits", "s.hits").replace("total", "s.total")} THEN 0 ELSE s.total END
+  FROM seen s JOIN placed p ON p.measure = s.measure AND p.place = s.place + 1)
+SELECT file_name, landed_at, measure, total, hits, {expected} AS expected, {alert} AS alert FROM seen
+"""
+
+
+# Reference SQL: each file's faults against those of earlier files without an alert.
+DELIVERY_ALERTS_SQL = _delivery_alerts_sql()
