@@ -1,13 +1,15 @@
 """Near-duplicates, repeated passages, benchmark items and components."""
 
 import random
+import time
 
 import numpy as np
 
 from admitflow.llm.components import components
 from admitflow.llm.decontamination import benchmark_overlaps
-from admitflow.llm.line_dedup import remove_repeated_passages
+from admitflow.llm.line_dedup import common_blocks, remove_repeated_passages, text_lines
 from admitflow.llm.near_duplicates import bucket_keys, draw_samples, drop_near_duplicates, near_duplicate_classes
+from admitflow.llm.words import BareWordHashes
 
 
 def prose(seed, words):
@@ -98,3 +100,48 @@ def test_pairs_within_a_large_template_group_are_linked(spark):
     rows = [(n, " ".join(words)) for n, words in enumerate([*texts, *([*words[:-1], "end"] for words in texts)])]
     classes = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), bands=4, rows=1)
     assert sorted((r.doc_id, r.class_id) for r in classes.collect()) == [(n, n % 30) for n in range(60)]
+
+
+def test_passages_whose_parts_first_occur_elsewhere_are_cut(spark):
+    parts = [prose(60 + n, 8) for n in range(8)]
+    shared = " ".join(" ".join(part) + "," for part in parts)
+    rows = [(n, " ".join([*prose(70 + n, 20), *part, *prose(80 + n, 20)])) for n, part in enumerate(parts)]
+    rows += [(20, " ".join(prose(90, 20)) + " " + shared), (21, shared + " " + " ".join(prose(91, 20)))]
+    kept = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_words for r in kept} == {n: 0 for n in range(8)} | {20: 0, 21: 64}
+
+
+def test_every_long_repeated_run_is_cut(spark):
+    """Against a comparison of all runs of 40 words, on texts pasted together from others."""
+    rng = random.Random(3)
+    texts = [prose(200, 300)]
+    for n in range(40):
+        words = prose(201 + n, rng.randrange(0, 60))
+        for _ in range(rng.randrange(3)):
+            source = rng.choice(texts)
+            start = rng.randrange(len(source) + 1)
+            words += source[start : start + rng.randrange(80)] + prose(300 + n, 2)
+        texts.append(words)
+    texts += [["ha"] * 500, ["ha"] * 90, texts[3], []]
+    rows = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(texts)], "doc_id long, text string")
+    kept = {r.doc_id: r.text.split() for r in remove_repeated_passages(rows).collect()}
+
+    def runs(words, size):
+        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+    long_runs, short_runs = set(), set()
+    for n, words in enumerate(texts):
+        assert not runs(kept[n], 40) & long_runs
+        fresh = [not any(tuple(words[at : at + 30]) in short_runs for at in range(max(0, p - 29), p + 1)) for p in range(len(words))]
+        assert len(kept[n]) >= sum(fresh)
+        long_runs |= runs(words, 40)
+        short_runs |= runs(words, 30)
+
+
+def test_alignment_time_follows_the_length():
+    hashes = BareWordHashes()
+    lines = [" ".join(prose(400 + n, 40)) for n in range(4_000)]
+    first, second = (text_lines(" ".join(order), 30, hashes) for order in (lines, lines[::-1]))
+    started = time.process_time()
+    assert sum(end - start for start, end in common_blocks(first, second, 30)) == 160_000
+    assert time.process_time() - started < 5
