@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,34 @@ def test_auc_by_entry_year_matches_pair_counting(spark, sf001, model):
             assert got[year]["auc"] == pytest.approx(wins / (len(pos) * len(neg)))
         else:
             assert got[year]["auc"] is None
+
+
+def test_large_tables_are_drawn_in_bundles(spark, sf001):
+    split = modeling.split_rows(spark, sf001).persist()
+    train, test = (split.filter(F.col("split") == side).drop("split") for side in ("train", "test"))
+    small = replace(training.DEFAULT_FOREST, num_trees=20, most_draws=4000)
+    fitted = training.fit_forest(train, small)
+    assert training.forest_of(fitted).toDebugString.split("\n", 1)[1] == (
+        training.forest_of(training.fit_forest(train.repartition(5), small)).toDebugString.split("\n", 1)[1]
+    )
+    whole = training.fit_forest(train, replace(small, most_draws=10**9))
+    auc = [
+        metrics.overall_auc(training.class1_probability(m, test, out="p"), "p", "exito_academico").first()["auc"]
+        for m in (fitted, whole)
+    ]
+    assert auc[0] == pytest.approx(auc[1], abs=0.01)
+    split.unpersist()
+
+
+def test_bundles_hold_every_row(spark, sf001):
+    train = training.numeric_features(modeling.split_rows(spark, sf001))
+    features = training.DEFAULT_FOREST.features
+    counted = train.groupBy(*features, "exito_academico").agg(F.count(F.lit(1)).alias("_rows")).persist()
+    # Thousands of equal rows, made up for the test by raising the counts.
+    counted = counted.withColumn("_rows", F.col("_rows") * 1000)
+    bundles = training.bundled_rows(counted, training.feature_bins(counted), 500).persist()
+    held = bundles.groupBy("_label").agg(F.sum("_weight").alias("rows"), F.max("_weight").alias("most")).collect()
+    wanted = {r[0]: r[1] for r in counted.groupBy("exito_academico").agg(F.sum("_rows")).collect()}
+    assert {r["_label"]: round(r["rows"]) for r in held} == wanted
+    assert max(r["most"] for r in held) <= 500
+    assert all(bundles.select(c).distinct().count() <= training.BINS for c in features)
