@@ -1,7 +1,7 @@
 """Incremental landing-files-to-gold as a Structured Streaming job.
 
 New files are picked up in arrival order (oldest modification time first,
-a bounded number per micro-batch), parsed with the batch parser and
+a bounded number or size per micro-batch), parsed with the batch parser and
 appended to gold. Each micro-batch writes its own folder keyed by batch id
 in overwrite mode, so a batch replayed after a failure replaces its own
 output instead of duplicating it; the checkpoint records which files were
@@ -32,10 +32,17 @@ GOLD_SCHEMA = (
 )
 
 
-def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of landing files as a stream, oldest files first."""
+def landing_stream(
+    spark: SparkSession, root: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of landing files as a stream, oldest files first.
+
+    A size for each micro-batch, if given, replaces the number of files: a backlog of
+    many small files then takes few micro-batches.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
     reader = (
-        spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+        spark.readStream.option(*limit)
         .option("latestFirst", False)
         .option("maxFileAge", ANY_AGE)
     )
@@ -49,6 +56,7 @@ def start_incremental_gold(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream; gold rows land under `<output>/gold`, malformed lines
     under `<output>/quarantine`."""
@@ -66,7 +74,7 @@ def start_incremental_gold(
             parsed.unpersist()
 
     writer = (
-        landing_stream(spark, root, max_files_per_trigger)
+        landing_stream(spark, root, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
     )

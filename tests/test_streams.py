@@ -49,6 +49,22 @@ def test_incremental_gold_restarts(spark, tmp_path):
     assert quarantined.count() == 1
 
 
+def test_a_backlog_of_small_files_takes_few_batches(spark, tmp_path):
+    root, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for i in range(12):
+        _landing_file(root, f"a/lote_{i}.csv", [HEADER, _applicant(i)], 1_780_000_000 + i)
+    size = os.path.getsize(posixpath.join(root, "a/lote_11.csv"))
+
+    def run(limit):
+        landing_stream.start_incremental_gold(spark, root, out, ckpt, max_bytes_per_trigger=limit).awaitTermination()
+        return len(os.listdir(posixpath.join(out, "gold"))), landing_stream.appended_gold(spark, out).count()
+
+    assert run(100 * size) == (1, 12)
+    for i in range(12, 16):
+        _landing_file(root, f"a/lote_{i}.csv", [HEADER, _applicant(i)], 1_780_000_000 + i)
+    assert run(2 * size + 8) == (3, 16)
+
+
 REQUEST_SCHEMA = pa.schema(
     [
         ("request_id", pa.string()),
