@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import xxhash
 
-MOST_KEPT = 1_000_000
+MOST_KEPT = 100_000
 AROUND = "\"'.,:;?!#$%&*_|()[]{}<>«»“”¡¿…-"
 
 
