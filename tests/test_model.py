@@ -181,3 +181,22 @@ def test_bundles_hold_every_row(spark, sf001):
     assert {r["_label"]: round(r["rows"]) for r in held} == wanted
     assert max(r["most"] for r in held) <= 500
     assert all(bundles.select(c).distinct().count() <= training.BINS for c in features)
+
+
+def test_rows_of_one_cell_are_scored_once(spark, sf001, monkeypatch):
+    split = modeling.split_rows(spark, sf001)
+    fitted = training.fit_forest(split, replace(training.DEFAULT_FOREST, num_trees=20, most_draws=4000))
+    scored, real = [], training.forest_scores
+
+    def scores(model, rows, *names):
+        scored.append(rows)
+        return real(model, rows, *names)
+
+    monkeypatch.setattr(training, "forest_scores", scores)
+    rows = split.unionByName(split)
+    by_cell = training.class1_probability(fitted, rows, out="p")
+    monkeypatch.setattr(training, "MOST_CELLS", 0)
+    by_row = training.class1_probability(fitted, rows, out="p")
+    assert by_cell.exceptAll(by_row).isEmpty() and by_row.exceptAll(by_cell).isEmpty()
+    cells, every = (df.count() for df in scored)
+    assert every == rows.count() and cells <= every / 2
