@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import functions as F
 
 from admitflow.functions.features import silver_features
@@ -200,3 +202,14 @@ def test_rows_of_one_cell_are_scored_once(spark, sf001, monkeypatch):
     assert by_cell.exceptAll(by_row).isEmpty() and by_row.exceptAll(by_cell).isEmpty()
     cells, every = (df.count() for df in scored)
     assert every == rows.count() and cells <= every / 2
+
+
+def test_bins_are_those_of_the_transformer_without_its_calls(spark):
+    splits = [-math.inf, -0.5, 0.0, 0.25, 3.0, math.inf]
+    bins = Bucketizer(inputCols=["x"], outputCols=["bin"], splitsArray=[splits])
+    rows = spark.createDataFrame([(x / 8,) for x in range(-16, 40)], "x double")
+    found = training.with_bins(rows, bins)
+    assert found.collect() == bins.transform(rows).collect()
+    assert "bucketizer" not in found._jdf.queryExecution().toString()
+    missing = spark.createDataFrame([(None,), (math.nan,)], "x double")
+    assert [r["bin"] for r in training.with_bins(missing, bins).collect()] == [None, None]
