@@ -213,3 +213,13 @@ def test_bins_are_those_of_the_transformer_without_its_calls(spark):
     assert "bucketizer" not in found._jdf.queryExecution().toString()
     missing = spark.createDataFrame([(None,), (math.nan,)], "x double")
     assert [r["bin"] for r in training.with_bins(missing, bins).collect()] == [None, None]
+
+
+def test_auc_of_counted_rows_is_that_of_all_rows(spark, sf001, model):
+    split = modeling.split_rows(spark, sf001)
+    split = split.unionByName(split)
+    counted = modeling.split_counts(split)
+    assert modeling.side_sizes(counted) == {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert counted.count() <= split.count() / 2
+    scored = training.class1_probability(model, split.filter("split = 'test'"), out="p")
+    assert modeling.held_out_auc(model, counted) == metrics.overall_auc(scored, "p", "exito_academico").first()["auc"]
