@@ -62,3 +62,20 @@ def test_parity_totals(spark, sf001):
         own = [r for r in rows if r.attribute == column]
         assert sum(r.rows for r in own) == tested
     assert all(0 <= r.missed_share <= 1 and 0 <= r.wrong_share <= 1 for r in rows)
+
+
+def test_parity_scores_equal_rows_once(spark, sf001, monkeypatch):
+    scored, real = [], refresh.training.class1_probability
+
+    def probability(model, rows, **names):
+        scored.append(rows)
+        return real(model, rows, **names)
+
+    once = refresh.split_rows(spark, sf001)
+    refresh.saved_release(spark, sf001)
+    monkeypatch.setattr(refresh.training, "class1_probability", probability)
+    monkeypatch.setattr(refresh, "split_rows", lambda *_: once.unionByName(once))
+    found = refresh.decision_parity_job(spark, sf001).collect()
+    test_rows = once.filter("split = 'test'").count()
+    assert sum(r["rows"] for r in found if r["attribute"] == "es_online") == 2 * test_rows
+    assert scored[0].count() <= test_rows
