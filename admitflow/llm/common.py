@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from admitflow.workspace import shared_root
 
+#: Rows of 64 bits that tell which nodes are wanted, whatever the corpus size.
+BIT_ROWS = 1 << 18
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet to a new folder under the shared root and read it back.
@@ -24,6 +27,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def likely_rows(df: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of `df` whose `node`, a 64-bit hash, is one of `nodes`, and few others.
+
+    A join with `nodes` then needn't shuffle the texts of all rows. Each node sets one bit
+    in a table of at most `BIT_ROWS` rows, which every executor gets.
+    """
+    place = F.shiftrightunsigned("node", 64 - BIT_ROWS.bit_length() + 1).alias("place")
+    bit = F.expr("shiftleft(1L, cast(node & 63 AS int))")
+    bits = nodes.groupBy(place).agg(F.bit_or(bit).alias("bits"))
+    likely = df.select(packed_rows(df).alias("row"), "node", place).join(F.broadcast(bits), "place")
+    return likely.filter(F.col("bits").bitwiseAND(bit) != 0).select("row.*")
+
+
 def packed_rows(df: DataFrame) -> Column:
     """All columns of `df` as one, so that an operator's own columns can't clash with them."""
     return F.struct(*[F.col(f"`{name}`") for name in df.columns])

@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 
+from admitflow.llm.common import likely_rows
 from admitflow.llm.components import components
 from admitflow.llm.decontamination import benchmark_overlaps
 from admitflow.llm.line_dedup import common_blocks, remove_repeated_passages, text_lines
@@ -145,3 +146,11 @@ def test_alignment_time_follows_the_length():
     started = time.process_time()
     assert sum(end - start for start, end in common_blocks(first, second, 30)) == 160_000
     assert time.process_time() - started < 5
+
+
+def test_texts_that_no_link_names_are_dropped_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS node", "id", "string(id) AS text")
+    wanted = rows.filter("id % 10 = 0").select("node")
+    left = {r.id for r in likely_rows(rows, wanted).collect()}
+    assert left >= set(range(0, 20_000, 10)) and len(left) < 2_100
+    assert likely_rows(rows, wanted.limit(0)).count() == 0
