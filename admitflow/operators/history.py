@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admitflow.workspace import written
-
 ALWAYS_BEFORE = "0001-01-01"
 
 
@@ -21,38 +19,51 @@ def extend_history(states: DataFrame, open_versions: DataFrame, key: str) -> Dat
     next version, null for the last.
 
     A key that most deliveries hold would fill one task if its states were compared in one
-    sequence. They are compared day by day, then the days' last and first states.
+    sequence. They are compared within each day; the days' first and last states then tell
+    which days go on with the version before them. `states` is read once.
     """
     known = open_versions.join(states.select(key).distinct(), key, "left_semi")
-    day = F.to_date("valid_from")
     columns = [key, "record", "valid_from", "file_name"]
-    rows = states.select(*columns, day.alias("_day"), F.lit(0).alias("_before")).unionByName(
-        known.select(*columns, F.lit(ALWAYS_BEFORE).cast("date").alias("_day"), (F.col("version") - 1).alias("_before"))
+    day = F.to_date("valid_from").alias("_day")
+    rows = states.select(*columns, day, F.lit(None).cast("int").alias("version")).unionByName(
+        known.select(*columns, F.lit(ALWAYS_BEFORE).cast("date").alias("_day"), "version")
     )
-    rows = written(rows, "record-states")
-    order = F.struct("valid_from", "file_name")
-    days = Window.partitionBy(key).orderBy("_day")
-    within = Window.partitionBy(key, "_day").orderBy("valid_from", "file_name")
+    # The join below drops nulls anyway; dropped here, both its sides share one shuffle.
+    rows = rows.filter(F.col(key).isNotNull() & F.col("_day").isNotNull())
 
-    last = rows.groupBy(key, "_day").agg(F.max_by("record", order).alias("_last"))
-    last = last.select(key, "_day", F.lag("_last").over(days).alias("_last"))
-    previous = F.coalesce(F.lag("record").over(within), F.col("_last"))
-    compared = rows.join(last, [key, "_day"]).withColumn("_previous", previous)
-    changed = compared.filter(F.col("_previous").isNull() | ~F.col("record").eqNullSafe(F.col("_previous")))
-    changed = written(changed.drop("_last", "_previous"), "record-changes")
+    within = Window.partitionBy(key, "_day").orderBy("valid_from", "file_name")
+    # The first state of each day stays for now: what came before it lies in another day.
+    differs = ~F.col("record").eqNullSafe(F.lag("record").over(within))
+    changed = rows.withColumn("_differs", differs).filter("_differs").select(
+        *columns,
+        "version",
+        "_day",
+        F.row_number().over(within).alias("_place"),
+        F.lead("valid_from").over(within).alias("_until"),
+    )
 
-    counts = changed.groupBy(key, "_day").agg(
-        F.count(F.lit(1)).alias("_changes"), F.min("valid_from").alias("_first"), F.max("_before").alias("_known")
+    daily = changed.groupBy(key, "_day").agg(
+        F.min_by("record", "_place").alias("_first"),
+        F.max_by("record", "_place").alias("_last"),
+        F.min("valid_from").alias("_begin"),
+        F.min("_until").alias("_second"),
+        F.count(F.lit(1)).alias("_changes"),
+        F.max("version").alias("_known"),
     )
+    days = Window.partitionBy(key).orderBy("_day")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
+    later = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    daily = daily.withColumn("_goes_on", F.col("_first").eqNullSafe(F.lag("_last").over(days)))
+    repeated = F.col("_goes_on").cast("int")
+    daily = daily.select(
         key,
         "_day",
-        (F.coalesce(F.sum("_changes").over(earlier), F.lit(0)) + F.max("_known").over(days)).alias("_earlier"),
-        F.lead("_first").over(days).alias("_next"),
+        "_goes_on",
+        (F.coalesce(F.sum(F.coalesce("_known", F.col("_changes") - repeated)).over(earlier), F.lit(0)) - repeated).alias("_earlier"),
+        F.min(F.when(F.col("_goes_on"), F.col("_second")).otherwise(F.col("_begin"))).over(later).alias("_next"),
     )
-    return changed.join(counts, [key, "_day"]).select(
+    return changed.join(daily, [key, "_day"]).filter((F.col("_place") > 1) | ~F.col("_goes_on")).select(
         *columns,
-        (F.col("_earlier") + F.row_number().over(within)).cast("int").alias("version"),
-        F.coalesce(F.lead("valid_from").over(within), F.col("_next")).alias("valid_to"),
+        F.coalesce("version", (F.col("_earlier") + F.col("_place")).cast("int")).alias("version"),
+        F.coalesce("_until", "_next").alias("valid_to"),
     )

@@ -150,7 +150,9 @@ def _pending_files(spark: SparkSession, root: str, store: KeyedStore) -> tuple[D
     Merged files are neither read nor parsed again.
     """
     merged = read_store(spark, store, _FILES, "files").select("file_name")
-    pending = written(landing.landing_file_list(spark, root).join(merged, "file_name", "left_anti"), "pending-files")
+    pending = landing.landing_file_list(spark, root).join(merged, "file_name", "left_anti")
+    # Listing many files takes many tasks; they needn't write a file each.
+    pending = written(pending.hint("rebalance"), "pending-files")
     return pending.select("file_name", "landed_at"), [r.path for r in pending.select("path").collect()]
 
 

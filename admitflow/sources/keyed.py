@@ -53,7 +53,8 @@ def read_store(
     """The keyed rows (of some partitions only, if given) or the rows added under a name."""
     folders = [f for n, part, f in _folders(spark, store) if n == name and (parts is None or part in parts)]
     if not folders:
-        return spark.createDataFrame([], schema)
+        # The limit tells Spark that there are no rows, so joins with them read nothing.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*[posixpath.join(store.root, f) for f in folders])
 
 
