layer_format_change: read each old layer once while it is written anew

Symptom: A format change read every old layer twice: once to write it in the new format and once more to compare the two.
Evidence: Moving three layers of 2 million rows read 26 million rows in all and ran six shuffles for their sums.
Fix: The number of rows and the sum of their hashes are now taken as the old rows are written; the new layer is still read back in full and compared with them.
Effect: at 1 GB of input CPU 699 -> 653 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.10 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2850 -> 2956 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.75 -> 12.60 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 582 -> 751 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.10 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,7 @@ import posixpath
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from admitflow.workspace import folder_names, path_exists
@@ -101,10 +101,14 @@ def scan_layer(spark: SparkSession, table: str, location: str | None = None) ->
     return spark.table(table)
 
 
-def _content(df: DataFrame) -> tuple:
+def _content_sums(df: DataFrame) -> list[Column]:
     """The number of rows and a sum over their hashes, which any changed value alters."""
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
-    return tuple(df.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("digest")]
+
+
+def _content(df: DataFrame) -> tuple:
+    return tuple(df.agg(*_content_sums(df)).first())
 
 
 def change_layer_format(spark: SparkSession, tables: Sequence[str], location: str, fmt: str) -> None:
@@ -119,9 +123,12 @@ def change_layer_format(spark: SparkSession, tables: Sequence[str], location: st
     for table in tables:
         old = scan_layer(spark, table, location)
         path = posixpath.join(table_location(location, table), f"{version}{JOINT}{fmt}")
-        old.write.format(fmt).save(path)
-        count, digest = _content(old)
-        if _content(spark.read.format(fmt).load(path)) != (count, digest) or spark.read.format(fmt).load(path).dtypes != old.dtypes:
+        # The old rows are summed up while they are written, so they are read only once.
+        sums = Observation()
+        old.observe(sums, *_content_sums(old)).write.format(fmt).save(path)
+        count, digest = sums.get["rows"], sums.get["digest"]
+        new = spark.read.format(fmt).load(path)
+        if _content(new) != (count, digest) or new.dtypes != old.dtypes:
             raise ValueError(f"{table} is not the same in the format {fmt}")
         rows.append((table, fmt, count))
     record = spark.createDataFrame(rows, "table string, format string, rows bigint").coalesce(1)

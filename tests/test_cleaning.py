@@ -55,3 +55,25 @@ def test_a_failed_format_change_leaves_all_old_tables(spark, tmp_path, monkeypat
     for table, df in old.items():
         assert tables.layer_path(spark, table, location).endswith("orc")
         assert rows(tables.scan_layer(spark, table, location)) == rows(df) == rows(spark.table(table))
+
+
+def test_a_format_change_reads_old_rows_only_to_write_them(spark, tmp_path, monkeypatch):
+    location, real, summed = str(tmp_path), tables._content, []
+    # Repeated rows, nulls and a table without rows.
+    kept = {BRONZE_TABLE: spark.createDataFrame([(1, ""), (1, ""), (None, None)], "id int, x string"), GOLD_TABLE: spark.range(0)}
+    for table, df in kept.items():
+        tables.save_layer(spark, df, table, location)
+    monkeypatch.setattr(tables, "_content", lambda df: summed.extend(df.inputFiles()) or real(df))
+    tables.change_layer_format(spark, list(kept), location, "orc")
+    assert summed and all(path.endswith(".orc") for path in summed)
+    for table, df in kept.items():
+        assert rows(tables.scan_layer(spark, table, location)) == rows(df)
+
+
+def test_a_value_lost_in_the_new_format_is_noticed(spark, tmp_path):
+    """Text files keep no null apart from an empty line."""
+    location = str(tmp_path)
+    tables.save_layer(spark, spark.createDataFrame([("a",), (None,)], "value string"), BRONZE_TABLE, location)
+    with pytest.raises(ValueError, match="not the same"):
+        tables.change_layer_format(spark, [BRONZE_TABLE], location, "text")
+    assert tables.layer_path(spark, BRONZE_TABLE, location).endswith("parquet")
