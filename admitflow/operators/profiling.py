table_profile: keep only the value and a few sums for each distinct value

Symptom: Profiling a large table spilled to disk, because each distinct value of a column was held with room for every column and for the sums of the whole table.
Evidence: Over 20 million applicants (0.45 GB, Spark's event log) tasks spilled 1,111 MB, with up to 587 MB of memory in a task; over 2 million rows a task held up to 268 MB.
Fix: Each value becomes a row of its own and is grouped with its equals; numbers come once more without their value for the mean and the standard deviation. The table is still scanned once and distinct counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 297 s, shuffle 0.60 -> 0.63 GB, spill 1.03 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 1007 -> 537 MB; at 6 GB of input CPU 3678 -> 1806 s, shuffle 3.49 -> 2.89 GB, spill 6.11 -> 2.33 GB, read 2.19 -> 2.19 GB, longest task 103 -> 56 s, peak JVM execution memory of a task 3642 -> 638 MB; with hot keys, at 1 GB of input CPU 757 -> 315 s, shuffle 0.60 -> 0.63 GB, spill 1.03 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 1007 -> 537 MB.

@@ -7,6 +7,8 @@ and one tiny exchange), unpivoted into one row per column with `inline`.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -89,35 +91,59 @@ def describe_columns(df: DataFrame) -> DataFrame:
 
 def table_profile(df: DataFrame, title: str = "") -> DataFrame:
     """Title, position, name, type, row count, nulls, mean, stddev and exact
-    distinct count of every column, all from a single scan."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    distinct count of every column, all from a single scan.
+
+    Each value becomes a row and equal values of a column are grouped, so that a task
+    keeps little for each distinct value. Numbers come once more without their value:
+    they meet in their column's group of nulls, which gives the mean and the stddev.
+    """
+    fields = df.schema.fields
+    # Columns of one type share a column of values; whole numbers and booleans are one type.
+    kinds = [T.LongType() if isinstance(f.dataType, (T.IntegralType, T.BooleanType)) else f.dataType for f in fields]
+    shared = {kind: f"v{k}" for k, kind in enumerate(dict.fromkeys(kinds))}
+    null = F.lit(None)
+
+    def entry(position: int, counted: int, value: Column, number: Column) -> Column:
+        return F.struct(
+            F.lit(position).alias("position"),
+            F.lit(counted).alias("counted"),
+            number.cast("double").alias("number"),
+            *[(value if kind == kinds[position] else null).cast(kind).alias(name) for kind, name in shared.items()],
+        )
+
+    entries = [entry(i, 1, F.col(f"`{f.name}`"), null) for i, f in enumerate(fields)]
+    entries += [entry(i, 0, null, as_number(f)) for i, f in enumerate(fields) if is_numeric(f)]
+    groups = df.select(F.inline(F.array(*entries))).groupBy("position", *shared.values()).agg(
+        F.sum("counted").alias("n"), F.sum("number").alias("total"), F.stddev_samp("number").alias("stddev")
+    )
+    missing = reduce(and_, [F.col(name).isNull() for name in shared.values()])
+    columns = groups.groupBy("position").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.max("total").alias("total"),
+        F.max("stddev").alias("stddev"),
+        F.count_if(~missing).alias("distinct_values"),
+    )
+    # One entry per column; a table without rows has none.
+    by_position = F.map_from_entries(F.collect_list(F.struct("position", F.struct(*columns.columns[1:]))))
+    found = columns.agg(by_position.alias("found"))
     structs = []
-    for i, field in enumerate(df.schema.fields):
-        name = f"`{field.name}`"
-        aggs += [
-            F.count(F.col(name)).alias(f"n{i}"),
-            F.count_distinct(F.col(name)).alias(f"d{i}"),
-        ]
-        if is_numeric(field):
-            x = as_number(field)
-            aggs += [F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}")]
-            mean, sd = F.col(f"m{i}"), F.col(f"s{i}")
-        else:
-            mean = sd = F.lit(None).cast("double")
+    for i, field in enumerate(fields):
+        of = F.col("found")[i]
         structs.append(
             F.struct(
                 F.lit(title).alias("title"),
                 F.lit(i + 1).alias("position"),
                 F.lit(field.name).alias("column"),
                 F.lit(field.dataType.simpleString()).alias("type"),
-                F.col("rows").alias("rows"),
-                (F.col("rows") - F.col(f"n{i}")).alias("nulls"),
-                mean.alias("mean"),
-                sd.alias("stddev"),
-                F.col(f"d{i}").alias("distinct_values"),
+                F.coalesce(of["rows"], F.lit(0)).alias("rows"),
+                F.coalesce(of["nulls"], F.lit(0)).alias("nulls"),
+                F.try_divide(of["total"], of["rows"] - of["nulls"]).alias("mean"),
+                of["stddev"].alias("stddev"),
+                F.coalesce(of["distinct_values"], F.lit(0)).alias("distinct_values"),
             )
         )
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return found.select(F.inline(F.array(*structs)))
 
 
 def null_check(df: DataFrame, nan_as_missing: bool = True) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+import statistics
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from admitflow.operators.profiling import handle_missing, null_check, table_profile
@@ -86,3 +91,37 @@ def test_table_profile_one_scan(spark):
     assert out["dni"]["distinct_values"] == 1 and out["dni"]["nulls"] == 1
     assert out["es_extranjero"]["mean"] == 0.0 and out["nombre"]["mean"] is None
     assert out["edad"]["type"] == "int" and out["dni"]["type"] == "bigint"
+
+
+def test_table_profile_of_odd_values(spark):
+    """Rows come twice; nulls, NaN, both zeros, empty texts and types without a mean."""
+    rows = [
+        (1, 0.0, "", Decimal("1.5"), dt.date(2026, 1, 1), [1, None], 7, None),
+        (2**60, -0.0, "null", Decimal("2.5"), dt.date(2026, 1, 2), [None], 7, None),
+        (None, None, None, None, None, None, None, None),
+        (2**60 + 1, 3.0, "NULL", Decimal("1.5"), dt.date(2026, 1, 2), [1, None], 7, None),
+    ] * 2
+    ddl = "id bigint, `a.b` double, position string, price decimal(5,2), day date, list array<int>, same int, none int"
+    out = [r.asDict() for r in table_profile(spark.createDataFrame(rows, ddl), "t").collect()]
+    assert [r["distinct_values"] for r in out] == [3, 2, 3, 2, 2, 2, 1, 0]
+    assert [r["nulls"] for r in out] == [2] * 7 + [8] and {(r["title"], r["rows"]) for r in out} == {("t", 8)}
+    for k, r in enumerate(out):
+        numbers = [float(row[k]) for row in rows if k in (0, 1, 3, 6) and row[k] is not None]
+        assert (r["position"], r["mean"] is None, r["stddev"] is None) == (k + 1, not numbers, not numbers)
+        if numbers:
+            assert math.isclose(r["mean"], statistics.mean(numbers))
+            assert math.isclose(r["stddev"], statistics.stdev(numbers), abs_tol=1e-12)
+    with_nan = table_profile(spark.createDataFrame([(math.nan,), (math.nan,), (1.0,)], "x double")).first()
+    assert (with_nan["distinct_values"], with_nan["nulls"], math.isnan(with_nan["mean"])) == (2, 0, True)
+
+
+def test_table_profile_without_rows(spark):
+    out = table_profile(spark.createDataFrame([], BRONZE_DDL)).collect()
+    assert len(out) == 12
+    assert {(r["rows"], r["nulls"], r["mean"], r["stddev"], r["distinct_values"]) for r in out} == {(0, 0, None, None, 0)}
+
+
+def test_table_profile_keeps_little_for_each_distinct_value(spark):
+    """Spark's own plan for several distinct counts keeps a row as wide as the table, and all sums, for each value."""
+    df = spark.createDataFrame([ROW], BRONZE_DDL)
+    assert "Expand" not in table_profile(df)._jdf.queryExecution().executedPlan().toString()
